@@ -13,6 +13,7 @@ from eventlens.operators import ranks as rk
 from eventlens.operators import scoring as sc
 from eventlens.operators.rows import Condition, remove_rows as remove, update_rows as update
 from eventlens.plans.common import journey_indicators
+from eventlens.session import cut_lineage
 from eventlens.settings import DEFAULT_TRAIL_LENGTH
 from eventlens.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def journey_hint_queries(spark: SparkSession, folder: str) -> DataFrame:
     journey popularity, then page id. Top ``num`` (null = 1) per query.
     """
     corr, pairs, training, tagged, ind = _journey_model(spark, folder)
-    corr = corr.checkpoint(eager=True)
+    corr = cut_lineage(corr)
     n_items = pairs.where(F.col("indicator") == ind.primary).select("target_id").distinct().count()
     history = training.select("user_id", "event", "target_id").unionByName(jr.waiting(tagged).select("user_id", "event", "target_id"))
     queries = read_table(spark, folder, "nav_queries")

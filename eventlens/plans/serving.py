@@ -22,6 +22,7 @@ from eventlens.operators import rules as ru
 from eventlens.operators import scoring as sc
 from eventlens.operators.events import indicator_events
 from eventlens.plans.common import REFERENCE_NOW, recommender_indicators, routed_log
+from eventlens.session import cut_lineage
 from eventlens.settings import DEFAULT_NUM_RESULTS, DEFAULT_POPULARITY_WINDOW, Indicators
 from eventlens.sources.tables import read_table
 
@@ -43,9 +44,9 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     routed = routed_log(spark, folder, ind)
     events = indicator_events(routed)
     pairs = cco.limit_to_primary_users(cco.scrub_pairs(events), ind.primary)
-    corr = cco.train_correlators(pairs, ind).checkpoint(eager=True)
+    corr = cut_lineage(cco.train_correlators(pairs, ind))
     items = pairs.where(F.col("indicator") == ind.primary).select(F.col("target_id").alias("item_id")).distinct()
-    items = items.checkpoint(eager=True)
+    items = cut_lineage(items)
     n_items = items.count()
     folded = it.folded_item_properties(routed)
     queries = read_table(spark, folder, "rec_queries")

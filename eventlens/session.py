@@ -7,9 +7,10 @@ tests set that folder themselves, and only when it is unset.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,9 +49,32 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, below the shared checkpoint folder."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a local session without one gets a fresh temporary folder.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``):
+    machine-local folders are not visible to every executor.
+    """
     root = checkpoint_root(spark)
-    if not root:
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+    root = tempfile.mkdtemp(prefix="eventlens-")
+    use_checkpoint_dir(spark, root)
+    return root
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, below the shared checkpoint folder."""
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/eventlens/{name}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder (reliable, survives executor loss)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
