@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators.events import indicator_events, route_recommender
 from eventlens.settings import JOURNEYS, RECOMMENDER, Indicators, load_indicators, utc
@@ -29,5 +30,11 @@ def routed_log(spark: SparkSession, folder: str, indicators: Indicators | None =
 
 
 def stored_events(spark: SparkSession, folder: str, indicators: Indicators | None = None) -> DataFrame:
-    """Valid, alias-mapped indicator events after user deletes."""
-    return indicator_events(routed_log(spark, folder, indicators))
+    """Valid, alias-mapped indicator events after user deletes.
+
+    Only indicator events and deletes matter here, so the event-name filter is
+    applied first, where Spark pushes it into the parquet scan.
+    """
+    ind = indicators or recommender_indicators(spark, folder)
+    log = read_table(spark, folder, "ur_events").where(F.col("event").isin(*ind.all_aliases, "$delete"))
+    return indicator_events(route_recommender(log, ind))

@@ -57,6 +57,14 @@ class Indicators:
                 return i
         raise KeyError(name)
 
+    @property
+    def all_aliases(self) -> list[str]:
+        """Every event name that maps to some indicator (names included)."""
+        out: list[str] = []
+        for ind in self.items:
+            out += [a for a in (ind.name,) + ind.aliases if a not in out]
+        return out
+
     def alias_map(self) -> Column:
         """Literal map event name -> indicator name."""
         pairs: list[Column] = []
