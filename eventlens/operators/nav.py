@@ -83,31 +83,93 @@ def trail_input(routed: DataFrame) -> DataFrame:
     return nav.unionByName(deletes)
 
 
-def trails(stream: DataFrame, n: int = DEFAULT_TRAIL_LENGTH) -> DataFrame:
+# ingest_seq range of one scan chunk: a user's stream is cut into such ranges so
+# that a user holding a large share of the log is spread over many tasks.
+CHUNK_SEQ = 1_000_000
+
+
+def _chunk_states(s: DataFrame) -> DataFrame:
+    """Open/closed state at the start of every (user, chunk), from per-chunk summaries.
+
+    Per event the state changes by one of four maps: N -> open, D -> closed,
+    C -> toggle. A chunk composes to a constant (when it holds an N or D: the
+    state after its last N/D, toggled once per later C) or to identity/toggle
+    (by the parity of its C's). The state entering chunk k is the constant of
+    the last constant chunk before k, toggled by the toggle chunks after it;
+    a user starts closed. Only the small chunk table is scanned per user.
+    """
+    last = Window.partitionBy("user_id", "chunk").orderBy(F.col("ingest_seq").desc())
+    ends = s.withColumn("rk", F.row_number().over(last)).where(F.col("rk") == 1)
+    n_c = s.groupBy("user_id", "chunk").agg(F.sum(F.when(F.col("kind") == "C", 1).otherwise(0)).alias("n_c"), F.sum(F.col("start_local").cast("int")).alias("starts_if_closed"), F.sum(F.col("start_local_open").cast("int")).alias("starts_if_open"))
+    ends = ends.join(n_c, ["user_id", "chunk"])
+    has_nd = F.col("lgrp") > 0
+    after = F.when(F.col("kind") == "C", F.col("r")).otherwise(F.lit(0))
+    const_open = (F.col("pred") == "N") != (after % 2 == 1)
+    ends = ends.select(
+        "user_id",
+        "chunk",
+        has_nd.alias("const"),
+        F.when(has_nd, const_open).alias("const_open"),
+        F.when(~has_nd & (F.col("n_c") % 2 == 1), 1).otherwise(0).alias("toggle"),
+        "starts_if_closed",
+        "starts_if_open",
+    )
+    by_user = Window.partitionBy("user_id").orderBy("chunk")
+    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("t_incl", F.sum("toggle").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    last_val = F.last(F.when(F.col("const"), F.col("const_open")), ignorenulls=True).over(before)
+    last_t = F.last(F.when(F.col("const"), F.col("t_incl")), ignorenulls=True).over(before)
+    t_prev = F.coalesce(F.sum("toggle").over(before), F.lit(0))
+    flips = (t_prev - F.coalesce(last_t, F.lit(0))) % 2 == 1
+    carry_open = F.coalesce(last_val, F.lit(False)) != flips
+    ends = ends.withColumn("carry_open", carry_open)
+    starts = F.when(F.col("carry_open"), F.col("starts_if_open")).otherwise(F.col("starts_if_closed"))
+    ends = ends.withColumn("trail_offset", F.coalesce(F.sum(starts).over(before), F.lit(0)))
+    return ends.select("user_id", "chunk", "carry_open", "trail_offset")
+
+
+def trails(stream: DataFrame, n: int = DEFAULT_TRAIL_LENGTH, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
     """Steps of converted journeys.
 
     Returns (conversion_seq, user_id, conversion_id, step, nav_id, step_seq,
     step_time, conversion_time); step 0 is the oldest kept step.
     """
-    by_user = Window.partitionBy("user_id").orderBy("ingest_seq")
-    running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = stream.withColumn("chunk", F.floor(F.col("ingest_seq") / F.lit(chunk_seq)).cast("long"))
+    in_chunk = Window.partitionBy("user_id", "chunk").orderBy("ingest_seq")
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_c = F.col("kind") == "C"
-    s = stream.withColumn("grp", F.sum(F.when(is_c, 0).otherwise(1)).over(running))
-    in_grp = Window.partitionBy("user_id", "grp").orderBy("ingest_seq")
-    s = s.withColumn("pred", F.when(F.col("grp") > 0, F.first("kind").over(in_grp)).otherwise(F.lit("S")))
-    s = s.withColumn("r", F.row_number().over(in_grp) - F.when(F.col("grp") > 0, 1).otherwise(0))
+    s = s.withColumn("lgrp", F.sum(F.when(is_c, 0).otherwise(1)).over(running))
+    in_grp = Window.partitionBy("user_id", "chunk", "lgrp").orderBy("ingest_seq")
+    s = s.withColumn("pred", F.when(F.col("lgrp") > 0, F.first("kind").over(in_grp)))
+    s = s.withColumn("r", F.row_number().over(in_grp) - F.when(F.col("lgrp") > 0, 1).otherwise(0))
     odd = F.col("r") % 2 == 1
-    opening = is_c & F.when(F.col("pred") == "N", ~odd).otherwise(odd)
-    closing = is_c & ~opening
-    s = s.withColumn("opening", opening).withColumn("closing", closing)
-    prev_kind = F.lag("kind").over(by_user)
-    prev_closing = F.lag("closing").over(by_user)
-    prev_closed = prev_kind.isNull() | (prev_kind == "D") | F.coalesce(prev_closing, F.lit(False))
-    s = s.withColumn("start", F.col("opening") | ((F.col("kind") == "N") & prev_closed))
-    s = s.withColumn("trail", F.sum(F.col("start").cast("int")).over(running))
+
+    def opening_given(carry_open: F.Column) -> F.Column:
+        """A C opens a trail on even run positions after an open state, odd ones after a closed one."""
+        pred = F.coalesce(F.col("pred"), F.when(carry_open, F.lit("N")).otherwise(F.lit("D")))
+        return is_c & F.when(pred == "N", ~odd).otherwise(odd)
+
+    def start_given(carry_open: F.Column, closing: str) -> F.Column:
+        """An opening C, or an N whose predecessor left no trail open, starts a trail."""
+        prev_kind = F.lag("kind").over(in_chunk)
+        prev_closing = F.coalesce(F.lag(closing).over(in_chunk), F.lit(False))
+        prev_closed = F.when(prev_kind.isNull(), ~carry_open).otherwise((prev_kind == "D") | prev_closing)
+        return opening_given(carry_open) | ((F.col("kind") == "N") & prev_closed)
+
+    # The carried state is not known yet: classify for both and choose after.
+    for label, carry in (("start_local", F.lit(False)), ("start_local_open", F.lit(True))):
+        s = s.withColumn("closing_tmp", is_c & ~opening_given(carry))
+        s = s.withColumn(label, start_given(carry, "closing_tmp")).drop("closing_tmp")
+    states = _chunk_states(s)
+    s = s.join(states, ["user_id", "chunk"])
+    s = s.withColumn("opening", opening_given(F.col("carry_open"))).withColumn("closing", is_c & ~F.col("opening"))
+    s = s.withColumn("start", F.when(F.col("carry_open"), F.col("start_local_open")).otherwise(F.col("start_local")))
+    s = s.withColumn("trail", F.col("trail_offset") + F.sum(F.col("start").cast("long")).over(running))
     members = s.where((F.col("kind") == "N") | F.col("opening")).select(
         "user_id", "trail", F.col("ingest_seq").alias("step_seq"), "nav_id", F.col("event_time").alias("step_time")
     )
+    newest = Window.partitionBy("user_id", "trail").orderBy(F.col("step_seq").desc())
+    members = members.withColumn("rn", F.row_number().over(newest)).where(F.col("rn") <= n)
     closes = s.where("closing").select(
         "user_id",
         "trail",
@@ -116,8 +178,6 @@ def trails(stream: DataFrame, n: int = DEFAULT_TRAIL_LENGTH) -> DataFrame:
         F.col("event_time").alias("conversion_time"),
     )
     j = members.join(closes, ["user_id", "trail"])
-    newest = Window.partitionBy("user_id", "trail").orderBy(F.col("step_seq").desc())
-    j = j.withColumn("rn", F.row_number().over(newest)).where(F.col("rn") <= n)
     size = F.count(F.lit(1)).over(Window.partitionBy("user_id", "trail"))
     j = j.withColumn("step", (size - F.col("rn")).cast("int"))
     return j.select("conversion_seq", "user_id", "conversion_id", "step", "nav_id", "step_seq", "step_time", "conversion_time")

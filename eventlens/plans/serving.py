@@ -157,15 +157,21 @@ def backfill(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) ->
 
 
 def _page(m: Model, cands: DataFrame) -> DataFrame:
+    """Cut each query's page; the deepest page asked for bounds the per-query sort.
+
+    That bound is a literal, so Spark keeps only that many rows per query and
+    partition before the shuffle; the exact per-query cut follows.
+    """
     order = Window.partitionBy("query_id").orderBy(
         F.col("score").desc(), F.col("pop_rank").desc_nulls_last(), F.col("item_id")
     )
-    ranked = cands.withColumn("position", F.row_number().over(order))
     q = m.queries.select(
         "query_id",
         F.greatest(F.coalesce(F.col("from_index"), F.lit(0)), F.lit(0)).alias("skip"),
         F.coalesce(F.col("num"), F.lit(DEFAULT_NUM_RESULTS)).alias("take"),
     )
+    deepest = q.agg(F.max(F.col("skip") + F.col("take"))).first()[0] or 0
+    ranked = cands.withColumn("position", F.row_number().over(order)).where(F.col("position") <= F.lit(int(deepest)))
     paged = ranked.join(q, "query_id").where((F.col("position") > F.col("skip")) & (F.col("position") <= F.col("skip") + F.col("take")))
     return paged.select("query_id", "item_id", "score", F.col("position").cast("int"), "pop_rank")
 

@@ -25,11 +25,11 @@ def _machine(events, n):
     return out
 
 
-def _run(spark, events, n):
+def _run(spark, events, n, chunk_seq=1_000_000):
     df = spark.createDataFrame(
         [(u, s, k, p, None) for u, s, k, p in events], "user_id string, ingest_seq long, kind string, nav_id string, event_time timestamp"
     )
-    got = trails(df, n).select("conversion_seq", "user_id", "conversion_id", "step", "nav_id", "step_seq").collect()
+    got = trails(df, n, chunk_seq).select("conversion_seq", "user_id", "conversion_id", "step", "nav_id", "step_seq").collect()
     return sorted(tuple(r) for r in got)
 
 
@@ -51,3 +51,36 @@ def test_random_streams_with_short_trails(spark):
             kind = rng.choices(["N", "C", "D"], [0.6, 0.3, 0.1])[0]
             events.append((f"u{u}", s, kind, None if kind == "D" else f"p{rng.randint(0, 5)}"))
     assert _run(spark, events, 3) == sorted(_machine(events, 3))
+
+
+def test_chunked_scan_equals_state_machine(spark):
+    rng = random.Random(11)
+    events = []
+    for u in range(12):
+        for s in range(rng.randint(1, 120)):
+            kind = rng.choices(["N", "C", "D"], [0.55, 0.35, 0.1])[0]
+            events.append((f"u{u}", s, kind, None if kind == "D" else f"p{rng.randint(0, 4)}"))
+    want = sorted(_machine(events, 4))
+    for chunk in (1, 2, 3, 7, 50):
+        assert _run(spark, events, 4, chunk) == want
+
+
+def test_next_conversion_chunked(spark):
+    from eventlens.operators.journeys import with_next_conversion
+
+    rng = random.Random(5)
+    rows = []
+    for u in range(8):
+        for s in range(rng.randint(1, 60)):
+            conv = rng.random() < 0.2
+            rows.append((s, f"u{u}", "nav-event", f"t{s}", conv))
+    df = spark.createDataFrame(rows, "ingest_seq long, user_id string, event string, target_id string, is_conversion boolean")
+    want = []
+    for seq, user, event, target, conv in rows:
+        if conv:
+            continue
+        later = sorted(r for r in rows if r[1] == user and r[0] > seq and r[4])
+        want.append((seq, user, later[0][0] if later else None, later[0][3] if later else None))
+    for chunk in (1, 4, 1000):
+        got = with_next_conversion(df, chunk).select("ingest_seq", "user_id", "conversion_seq", "conversion_id").collect()
+        assert sorted(tuple(r) for r in got) == sorted(want)
