@@ -121,7 +121,9 @@ def mirror_events(log: DataFrame, path: str) -> None:
     spark = log.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = log.select(F.date_format(utc_day("creation_time"), "yy-MM-dd").alias("day"), "ingest_seq", sender_json(log).alias("value"))
-    out = out.repartition("day").sortWithinPartitions("ingest_seq").drop("ingest_seq")
+    # Range partitions on (day, ingest_seq): a busy day is spread over several
+    # writers, each file holding lines in arrival order.
+    out = out.repartitionByRange("day", "ingest_seq").sortWithinPartitions("day", "ingest_seq").drop("ingest_seq")
     out.write.mode("overwrite").partitionBy("day").text(path)
 
 
