@@ -39,14 +39,17 @@ class Model:
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
-    """Train the correlator model from the log and gather what queries need."""
+    """Train the correlator model from the log and gather what queries need.
+
+    The pair table is written to the checkpoint folder once; the user count,
+    the correlators and the model items are all derived from that copy.
+    """
     ind = recommender_indicators(spark, folder)
     routed = routed_log(spark, folder, ind)
     events = indicator_events(routed)
-    pairs = cco.limit_to_primary_users(cco.scrub_pairs(events), ind.primary)
+    pairs = cut_lineage(cco.limit_to_primary_users(cco.scrub_pairs(events), ind.primary))
     corr = cut_lineage(cco.train_correlators(pairs, ind))
-    items = pairs.where(F.col("indicator") == ind.primary).select(F.col("target_id").alias("item_id")).distinct()
-    items = cut_lineage(items)
+    items = cut_lineage(pairs.where(F.col("indicator") == ind.primary).select(F.col("target_id").alias("item_id")).distinct())
     n_items = items.count()
     folded = it.folded_item_properties(routed)
     queries = read_table(spark, folder, "rec_queries")
@@ -135,7 +138,7 @@ def _backfill(m: Model, now: datetime) -> DataFrame:
     narrowed by inclusion rules, exclusion rules and the blacklist (semi and
     anti joins). score = clause score + rule boost, 0 when neither matches.
     """
-    history = _history(m)
+    history = cut_lineage(_history(m))
     rules = ru.merge_rules(m.queries)
     terms = _model_terms(m)
     cand = ru.date_filter(m.queries, m.folded, m.items, now)
