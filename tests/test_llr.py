@@ -19,6 +19,7 @@ def _py_llr(k11, k12, k21, k22):
 
 
 def test_llr_matches_formula_and_is_symmetric(spark):
+    # Made-up contingency tables.
     cases = [(2, 0, 0, 2), (1, 1, 1, 1), (4, 0, 0, 0), (3, 1, 0, 0), (1, 2, 3, 100), (10, 5, 7, 1000)]
     df = spark.createDataFrame(cases, "a long, b long, c long, d long")
     got = df.select(llr(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("x"), llr(F.col("a"), F.col("c"), F.col("b"), F.col("d")).alias("t")).collect()

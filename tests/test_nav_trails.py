@@ -44,6 +44,7 @@ def test_runs_of_conversions_and_deletes(spark):
 
 
 def test_random_streams_with_short_trails(spark):
+    # Made-up random streams.
     rng = random.Random(7)
     events = []
     for u in range(30):
@@ -54,6 +55,7 @@ def test_random_streams_with_short_trails(spark):
 
 
 def test_chunked_scan_equals_state_machine(spark):
+    # Made-up random streams, long enough to span many chunks.
     rng = random.Random(11)
     events = []
     for u in range(12):
@@ -68,6 +70,7 @@ def test_chunked_scan_equals_state_machine(spark):
 def test_next_conversion_chunked(spark):
     from eventlens.operators.journeys import with_next_conversion
 
+    # Made-up events with random conversions.
     rng = random.Random(5)
     rows = []
     for u in range(8):
