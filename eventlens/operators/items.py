@@ -104,8 +104,10 @@ def property_terms(folded: DataFrame) -> DataFrame:
     terms = F.when(F.col("kind") == "list", value_as_list(F.col("value"))).otherwise(
         F.array(value_as_text(F.col("value")))
     )
-    return folded.select("item_id", F.col("key").alias("name"), F.explode(terms).alias("term")).where(
-        F.col("term").isNotNull()
+    return (
+        folded.select("item_id", F.col("key").alias("name"), F.explode(terms).alias("term"))
+        .where(F.col("term").isNotNull())
+        .distinct()
     )
 
 

@@ -215,6 +215,6 @@ def answer_hint_queries(hint_table: DataFrame, queries: DataFrame) -> DataFrame:
     per_page = hint_table.groupBy("nav_id").agg(F.sum("weight").alias("score")).where(F.col("score") > 0)
     q = queries.select("query_id", F.coalesce("num", F.lit(1)).alias("num"), F.explode(F.array_distinct("eligible_nav_ids")).alias("nav_id"))
     scored = q.join(per_page, "nav_id")
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("nav_id"))
+    w = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), F.col("nav_id"))
     ranked = scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= F.col("num"))
     return ranked.select("query_id", "nav_id", "score", F.col("position").cast("int"))

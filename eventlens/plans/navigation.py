@@ -126,7 +126,7 @@ def journey_hint_queries(spark: SparkSession, folder: str) -> DataFrame:
     eligible = queries.select("query_id", F.coalesce("num", F.lit(1)).alias("num"), F.explode(F.array_distinct("eligible_nav_ids")).alias("item_id"))
     pop = rk.rank_popular_all(training).withColumnRenamed("rank", "pop_rank")
     scored = eligible.join(scores, ["query_id", "item_id"]).join(pop, "item_id", "left")
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("pop_rank").desc_nulls_last(), F.col("item_id"))
+    w = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), F.col("pop_rank").desc_nulls_last(), F.col("item_id"))
     ranked = scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= F.col("num"))
     return ranked.select("query_id", F.col("item_id").alias("nav_id"), "score", F.col("position").cast("int"))
 

@@ -165,8 +165,10 @@ def _page(m: Model, cands: DataFrame) -> DataFrame:
     That bound is a literal, so Spark keeps only that many rows per query and
     partition before the shuffle; the exact per-query cut follows.
     """
+    # Scores are sums of logarithms; ordering on 9 decimals makes equal scores
+    # tie (and fall back to popularity, then id) whatever the summation order.
     order = Window.partitionBy("query_id").orderBy(
-        F.col("score").desc(), F.col("pop_rank").desc_nulls_last(), F.col("item_id")
+        F.round("score", 9).desc(), F.col("pop_rank").desc_nulls_last(), F.col("item_id")
     )
     q = m.queries.select(
         "query_id",
@@ -213,7 +215,7 @@ def recommend_all_users(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     scores = sc.term_score(terms, m.corr, m.n_items, key="user_id")
     owned = history.where(F.col("indicator") == m.indicators.primary).select("user_id", F.col("target_id").alias("item_id"))
     scores = scores.join(owned, ["user_id", "item_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
+    w = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), F.col("item_id"))
     top = scores.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
     return top.select("user_id", "item_id", "score", F.col("position").cast("int"))
 
