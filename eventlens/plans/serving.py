@@ -221,5 +221,5 @@ def recommend_all_users(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 
 
 def write_user_recommendations(recs: DataFrame, path: str, partitions: int = 64) -> None:
-    """Write per-user results range-partitioned and sorted by user for lookups."""
-    recs.repartitionByRange(partitions, "user_id").sortWithinPartitions("user_id", "position").write.mode("overwrite").parquet(path)
+    """Write per-user results range-partitioned and sorted by user for lookups (to a new path)."""
+    recs.repartitionByRange(partitions, "user_id").sortWithinPartitions("user_id", "position").write.mode("errorifexists").parquet(path)

@@ -112,19 +112,29 @@ def mirror_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def mirror_events(log: DataFrame, path: str) -> None:
-    """Write every event, unvalidated, as a JSON line into one text folder per UTC arrival day.
+def mirror_events(log: DataFrame, path: str) -> DataFrame:
+    """Append every event, unvalidated, as a JSON line into one text folder per UTC arrival day.
 
-    Day folders are replaced whole (dynamic partition overwrite), so writing the
-    same input again after a restart does not duplicate lines.
+    A manifest beside the lines (``<path>/_mirrored``) records the ingest_seq of
+    every mirrored event; events already listed there are skipped, so mirroring
+    the same input again after a restart appends nothing. Returns the events
+    appended by this call. Nothing is overwritten or deleted.
     """
     spark = log.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out = log.select(F.date_format(utc_day("creation_time"), "yy-MM-dd").alias("day"), "ingest_seq", sender_json(log).alias("value"))
+    manifest = f"{path}/_mirrored"
+    try:
+        done = spark.read.parquet(manifest)
+        todo = log.join(done, "ingest_seq", "left_anti")
+    except Exception:
+        todo = log
+    todo = todo.withColumn("day", F.date_format(utc_day("creation_time"), "yy-MM-dd")).withColumn("value", sender_json(log))
+    todo = todo.select("day", "ingest_seq", "value")
     # Range partitions on (day, ingest_seq): a busy day is spread over several
     # writers, each file holding lines in arrival order.
-    out = out.repartitionByRange("day", "ingest_seq").sortWithinPartitions("day", "ingest_seq").drop("ingest_seq")
-    out.write.mode("overwrite").partitionBy("day").text(path)
+    out = todo.repartitionByRange("day", "ingest_seq").sortWithinPartitions("day", "ingest_seq")
+    out.select("day", "value").write.mode("append").partitionBy("day").text(path)
+    todo.select("ingest_seq").write.mode("append").parquet(manifest)
+    return todo
 
 
 def export_events(log: DataFrame) -> DataFrame:

@@ -23,6 +23,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _replace(spark: SparkSession, src, dst) -> None:
+    """Atomically rename ``src`` over ``dst`` (the alias file), replacing it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), conf)
+    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(src, dst, opts)
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     fs, p, jvm = _fs(spark, f"{root}/CURRENT")
     if not fs.exists(p):
@@ -61,10 +71,7 @@ def publish_model(model: DataFrame, root: str, max_writers: int | None = None) -
         stream.write(bytearray(version.encode("utf-8")))
     finally:
         stream.close()
-    if not fs.rename(tmp, alias):
-        # File systems whose rename refuses an existing target: replace it.
-        fs.delete(alias, False)
-        fs.rename(tmp, alias)
+    _replace(spark, tmp, alias)
     if previous and f"{root}/{previous}" in _WRITTEN_HERE:
         old_fs, old, _ = _fs(spark, f"{root}/{previous}")
         old_fs.delete(old, True)
