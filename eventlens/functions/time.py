@@ -33,3 +33,8 @@ def utc_day(ts: Column | str) -> Column:
     """Calendar day of an instant in UTC, independent of the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
+
+
+def end_or_now(text: Column | str, now: Column) -> Column:
+    """End instant of a ranking window: the parsed text, or ``now`` when missing or unparsable."""
+    return F.coalesce(parse_event_time(text), now)
