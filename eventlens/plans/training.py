@@ -11,6 +11,7 @@ from eventlens.operators import cco
 from eventlens.operators import items as it
 from eventlens.operators import ranks as rk
 from eventlens.plans.common import REFERENCE_NOW, recommender_indicators, routed_log, stored_events
+from eventlens.session import cut_lineage
 from eventlens.settings import DEFAULT_POPULARITY_WINDOW, Indicators
 from eventlens.operators.events import indicator_events
 
@@ -19,9 +20,13 @@ RECENT_WINDOW = timedelta(days=90)
 
 
 def _limited_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, Indicators]:
+    """Pairs limited to primary users, written once to the checkpoint folder.
+
+    Jobs read them at least twice (the user count N and the plan itself).
+    """
     ind = recommender_indicators(spark, folder)
     pairs = cco.scrub_pairs(stored_events(spark, folder, ind))
-    return cco.limit_to_primary_users(pairs, ind.primary), ind
+    return cut_lineage(cco.limit_to_primary_users(pairs, ind.primary)), ind
 
 
 def scrub_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +148,7 @@ def model_rows(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW)
     ind = recommender_indicators(spark, folder)
     routed = routed_log(spark, folder, ind)
     events = indicator_events(routed)
-    pairs = cco.limit_to_primary_users(cco.scrub_pairs(events), ind.primary)
+    pairs = cut_lineage(cco.limit_to_primary_users(cco.scrub_pairs(events), ind.primary))
     corr = cco.train_correlators(pairs, ind)
     lists = cco.correlator_lists(corr)
     per_item = lists.groupBy("item_id").agg(
