@@ -4,7 +4,6 @@ import os
 import tempfile
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from eventlens.functions.time import end_or_now, parse_event_time
 from eventlens.operators.events import route_recommender
