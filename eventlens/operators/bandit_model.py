@@ -43,7 +43,7 @@ def fit(examples: DataFrame, token_sets: DataFrame, max_iter: int = 100) -> tupl
         fitIntercept=False,
         standardization=False,
         solver="l-bfgs",
-        tol=1e-9,
+        tol=1e-6,
     )
     model = lr.fit(data)
     return model, model.transform(data)
