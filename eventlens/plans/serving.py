@@ -155,6 +155,73 @@ def _backfill(m: Model, now: datetime) -> DataFrame:
     return out.select("query_id", "item_id", score.alias("score"), "pop_rank")
 
 
+def _page_candidates(m: Model, now: datetime) -> DataFrame:
+    """Candidates that can reach a query's page, without listing every alive item.
+
+    Queries with inclusion rules or a date range use the full candidate list
+    (their allowed items come from joins anyway). For the others the allowed
+    items are those alive at the query's instant minus an enumerable set D
+    (exclusions, blacklist, scored items): scored items are checked directly,
+    and zero-score items come from ``top_alive_items`` with a per-query limit of
+    page depth + |D| + the most items with an interval edge on one day, which
+    provably contains the first zero-score items of the page.
+    """
+    history = cut_lineage(_history(m))
+    rules = ru.merge_rules(m.queries)
+    terms = _model_terms(m)
+    scores = sc.term_score(_all_terms(m, history), m.corr, m.n_items)
+    boosts = ru.boost_scores(rules, terms, m.n_items)
+    counts = rk.window_counts(m.events.where(F.col("indicator") == m.indicators.primary), now, DEFAULT_POPULARITY_WINDOW)
+    pop = rk.rank_popular(counts).withColumnRenamed("rank", "pop_rank")
+    with_inc = rules.where(F.col("bias") < 0).select("query_id")
+    with_range = m.queries.where(F.col("date_range").isNotNull()).select("query_id")
+    full_q = with_inc.unionByName(with_range).distinct()
+    simple = m.queries.join(full_q, "query_id", "left_anti")
+    full = m.queries.join(full_q, "query_id", "left_semi")
+
+    def scored_of(cand: DataFrame) -> DataFrame:
+        out = cand.join(scores, ["query_id", "item_id"], "left").join(boosts, ["query_id", "item_id"], "left").join(pop, "item_id", "left")
+        score = F.coalesce(F.col("score"), F.lit(0.0)) + F.coalesce(F.col("boost_score"), F.lit(0.0))
+        return out.select("query_id", "item_id", score.alias("score"), "pop_rank")
+
+    # Queries with inclusion rules or a date range: full allowed list.
+    cand = ru.date_filter(full, m.folded, m.items, now)
+    cand = ru.include_filter(cand, rules, terms)
+    cand = cand.join(ru.exclusions(rules, terms), ["query_id", "item_id"], "left_anti")
+    cand = cand.join(ru.blacklist(full, history, m.indicators.primary), ["query_id", "item_id"], "left_anti")
+    full_rows = scored_of(cand)
+
+    # Other queries: scored items checked directly, zero-score items from a bounded prefix.
+    dates = ru.item_dates(m.folded, m.items)
+    qt = simple.select("query_id", ru.query_now(simple, now).alias("now"))
+    dropped = (
+        ru.exclusions(rules, terms)
+        .unionByName(ru.blacklist(simple, history, m.indicators.primary))
+        .unionByName(scores.select("query_id", "item_id"))
+        .unionByName(boosts.select("query_id", "item_id"))
+        .join(simple.select("query_id"), "query_id", "left_semi")
+        .distinct()
+    )
+    dropped = cut_lineage(dropped)
+    n_dropped = dropped.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_dropped"))
+    edge = ru.boundary_items_per_day(dates)
+    depth = F.greatest(F.coalesce(F.col("from_index"), F.lit(0)), F.lit(0)) + F.coalesce(F.col("num"), F.lit(DEFAULT_NUM_RESULTS))
+    limits = simple.select("query_id", depth.alias("depth")).join(n_dropped, "query_id", "left")
+    limits = limits.select("query_id", (F.col("depth") + F.coalesce(F.col("n_dropped"), F.lit(0)) + F.lit(edge)).alias("limit"))
+    qt = qt.join(limits, "query_id")
+    ranked = dates.join(pop, "item_id", "left")
+    prefix = ru.top_alive_items(qt, ranked, [F.col("pop_rank").desc_nulls_last(), F.col("item_id")], "limit")
+    zero = prefix.select("query_id", "item_id").join(dropped, ["query_id", "item_id"], "left_anti")
+    scored_ids = scores.select("query_id", "item_id").unionByName(boosts.select("query_id", "item_id")).distinct()
+    scored_ids = scored_ids.join(simple.select("query_id"), "query_id", "left_semi")
+    alive = scored_ids.join(qt.select("query_id", "now"), "query_id").join(dates, "item_id")
+    alive = alive.where((F.col("available") < F.col("now")) & (F.col("now") < F.col("expire"))).select("query_id", "item_id")
+    alive = alive.join(ru.exclusions(rules, terms), ["query_id", "item_id"], "left_anti")
+    alive = alive.join(ru.blacklist(simple, history, m.indicators.primary), ["query_id", "item_id"], "left_anti")
+    simple_rows = scored_of(alive.unionByName(zero))
+    return full_rows.unionByName(simple_rows)
+
+
 def backfill(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
     return _backfill(load_model(spark, folder), now)
 
@@ -183,7 +250,7 @@ def _page(m: Model, cands: DataFrame) -> DataFrame:
 
 def rank_page(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
     m = load_model(spark, folder)
-    return _page(m, _backfill(m, now)).select("query_id", "item_id", "score", "position")
+    return _page(m, _page_candidates(m, now)).select("query_id", "item_id", "score", "position")
 
 
 def _with_ranks(m: Model, page: DataFrame, now: datetime) -> DataFrame:
@@ -194,14 +261,14 @@ def _with_ranks(m: Model, page: DataFrame, now: datetime) -> DataFrame:
 
 def with_ranks(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
     m = load_model(spark, folder)
-    page = _page(m, _backfill(m, now))
+    page = _page(m, _page_candidates(m, now))
     return _with_ranks(m, page, now).select("query_id", "item_id", "pop_rank", "trend_rank", "hot_rank")
 
 
 def recommend_batch(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
     """Full answer of every query: one page of (item, score, position) with rank values."""
     m = load_model(spark, folder)
-    page = _page(m, _backfill(m, now))
+    page = _page(m, _page_candidates(m, now))
     out = _with_ranks(m, page, now)
     return out.select("query_id", "position", "item_id", "score", "pop_rank", "trend_rank", "hot_rank")
 

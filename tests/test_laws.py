@@ -50,3 +50,14 @@ def test_pages_concatenate_to_the_full_order(spark, data_root):
     q = m.queries.select("query_id", F.greatest(F.coalesce("from_index", F.lit(0)), F.lit(0)).alias("skip"))
     got = page.join(q, "query_id").where(F.col("position") <= F.col("skip"))
     assert got.count() == 0
+
+
+def test_bounded_pages_equal_pages_of_all_candidates(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    m = serving.load_model(spark, folder)
+    full = serving._page(m, serving._backfill(m, serving.REFERENCE_NOW)).collect()
+    bounded = serving._page(m, serving._page_candidates(m, serving.REFERENCE_NOW)).collect()
+    assert len(full) > 0
+    assert sorted((r.query_id, r.position, r.item_id, round(r.score, 9)) for r in bounded) == sorted(
+        (r.query_id, r.position, r.item_id, round(r.score, 9)) for r in full
+    )
