@@ -168,11 +168,12 @@ def _page_candidates(m: Model, now: datetime) -> DataFrame:
     """
     history = cut_lineage(_history(m))
     rules = ru.merge_rules(m.queries)
-    terms = _model_terms(m)
-    scores = sc.term_score(_all_terms(m, history), m.corr, m.n_items)
-    boosts = ru.boost_scores(rules, terms, m.n_items)
+    terms = cut_lineage(_model_terms(m))
+    # Scores and boosts feed both paths and the dropped set: compute them once.
+    scores = cut_lineage(sc.term_score(_all_terms(m, history), m.corr, m.n_items))
+    boosts = cut_lineage(ru.boost_scores(rules, terms, m.n_items))
     counts = rk.window_counts(m.events.where(F.col("indicator") == m.indicators.primary), now, DEFAULT_POPULARITY_WINDOW)
-    pop = rk.rank_popular(counts).withColumnRenamed("rank", "pop_rank")
+    pop = cut_lineage(rk.rank_popular(counts).withColumnRenamed("rank", "pop_rank"))
     with_inc = rules.where(F.col("bias") < 0).select("query_id")
     with_range = m.queries.where(F.col("date_range").isNotNull()).select("query_id")
     full_q = with_inc.unionByName(with_range).distinct()
@@ -202,7 +203,6 @@ def _page_candidates(m: Model, now: datetime) -> DataFrame:
         .join(simple.select("query_id"), "query_id", "left_semi")
         .distinct()
     )
-    dropped = cut_lineage(dropped)
     n_dropped = dropped.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_dropped"))
     edge = ru.boundary_items_per_day(dates)
     depth = F.greatest(F.coalesce(F.col("from_index"), F.lit(0)), F.lit(0)) + F.coalesce(F.col("num"), F.lit(DEFAULT_NUM_RESULTS))
