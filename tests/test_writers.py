@@ -32,3 +32,11 @@ def test_publish_switches_alias_to_complete_version(spark):
     assert prev2 == v1 and n2 == 7
     assert models.current_version(spark, root) == v2
     assert models.read_current(spark, root).count() == 7
+
+
+def test_import_report_adds_up(spark, data_root):
+    lines = read_table(spark, str(data_root / "sf0.01"), "import_lines")
+    report = files.import_report(lines).agg(F.sum("lines"), F.sum("imported"), F.sum("skipped")).first()
+    assert report[0] == lines.count()
+    assert report[1] == files.import_events(lines).count()
+    assert report[0] == report[1] + report[2]
