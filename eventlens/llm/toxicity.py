@@ -31,7 +31,7 @@ DECAY = 0.7
 STRETCH = 4  # triples start in so many neighbouring letters, which with the widest triple span eight
 LANDMARK_LETTERS = (4, 5, 6, 7, 8)
 TYPICAL_RATIO = np.log(8)
-TRAINING_ROWS, LANDMARKS, CANDIDATES, ROUNDS = 3000, 240, 1000, 8
+TRAINING_ROWS, LANDMARKS, CANDIDATES, ROUNDS = 1500, 240, 1000, 8
 _CODES = 32
 
 
@@ -73,6 +73,15 @@ def letters(offsets: np.ndarray, data: np.ndarray) -> Letters:
     return Letters(codes[at], np.repeat(ends, ends - heads), first)
 
 
+def all_letters(texts: pa.Array) -> Letters:
+    """The letters of all texts in one piece."""
+    parts = [letters(offsets, data) for _, offsets, data in text_blocks(texts)]
+    before = np.cumsum([0, *(len(p.codes) for p in parts)])
+    ends = [(p.word_end + n).astype(np.int32) for p, n in zip(parts, before)]
+    first = [p.first[:-1] + n for p, n in zip(parts, before)]
+    return Letters(np.concatenate([p.codes for p in parts]), np.concatenate(ends), np.concatenate([*first, before[-1:]]))
+
+
 def _triples(found: Letters) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each kind of gap: the letters where a triple starts, its number and its weight."""
     c, place = found.codes, np.arange(len(found.codes))
@@ -127,7 +136,7 @@ class ToxicityModel:
 
 def _landmarks(found: Letters, toxic: np.ndarray, count: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Strings typical of toxic documents, then common ones of clean documents; and where the first stand in toxic ones."""
-    row = np.repeat(np.arange(len(toxic)), np.diff(found.first))
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(found.first))
     picked, places = [], [np.zeros(0, np.int64)]
     for length in LANDMARK_LETTERS:
         at = np.flatnonzero(np.arange(len(found.codes)) + length <= found.word_end)
@@ -135,7 +144,8 @@ def _landmarks(found: Letters, toxic: np.ndarray, count: int) -> tuple[list[np.n
         for k in range(length):
             code = code * _CODES + found.codes[at + k]
         strings, where = np.unique(code, return_inverse=True)
-        string_at = where
+        string_at = where.astype(np.int32)
+        del code
         where, seen = np.divmod(np.unique(where * len(toxic) + row[at]), len(toxic))
         bad, good = (np.bincount(where, label[seen], len(strings)) for label in (toxic, ~toxic))
         excess = bad * np.log((bad + 0.5) / (good * toxic.sum() / (~toxic).sum() + 0.5))
@@ -173,11 +183,14 @@ def _svm(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-3)
     return w[:-1]
 
 
-def _calibrate(score: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through (score, label) with softened labels, by damped Newton steps."""
+def _calibrate(score: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
+    """Slope and offset of a logistic curve through (score, label) with softened labels, by damped Newton steps.
+
+    ``share`` of all labelled texts are toxic, whatever their share here.
+    """
     n1, n0 = toxic.sum(), (~toxic).sum()
     target = np.where(toxic, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
-    weight = 1 / len(toxic)
+    weight = np.where(toxic, share / n1, (1 - share) / n0)
     centre, scale = score.mean(), score.std() + 1e-9
     x = np.stack([(score - centre) / scale, np.ones(len(score))], axis=1)
     ab = np.zeros(2)
@@ -189,16 +202,16 @@ def _calibrate(score: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(ab[0] / scale), float(ab[1] - ab[0] * centre / scale)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds: int = ROUNDS) -> ToxicityModel:
-    """Train on labelled texts. Where only one label occurs, every text gets it; without any, 0."""
+def fit(texts: pa.Array, toxic: np.ndarray, share: float | None = None, landmarks: int = LANDMARKS, rounds: int = ROUNDS) -> ToxicityModel:
+    """Train on labelled texts, ``share`` of which are toxic before sampling. Where only one label occurs, every text gets it; without any, 0."""
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(_CODES**3), 0.0, 5.0 if len(toxic) and toxic.all() else -5.0)
-    found = next(letters(offsets, data) for _, offsets, data in text_blocks(texts, 1 << 40))
+    found = all_letters(texts)
     strings, suspects = _landmarks(found, toxic, landmarks)
     marks = triple_vectors(strings)
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     project = marks.T @ (vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])).astype(np.float32)
-    row = np.repeat(np.arange(len(toxic)), np.diff(found.first))
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(found.first))
     filled = np.flatnonzero(np.diff(found.first) > 0)
 
     def similarities(at: np.ndarray) -> np.ndarray:
@@ -222,7 +235,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
         best = best[np.unique(row[best], return_index=True)[1]]
         insults = np.concatenate([suspects, best[toxic[filled]]])
         clean = np.unique(np.concatenate([clean, best[~toxic[filled]]]))
-    slope, offset = _calibrate(row_maxima(found, stretch_scores(found, weights), 0.0), toxic)
+    slope, offset = _calibrate(row_maxima(found, stretch_scores(found, weights), 0.0), toxic, toxic.mean() if share is None else share)
     return ToxicityModel(weights, slope, offset)
 
 
@@ -239,7 +252,8 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROW
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", text.alias("text"))
     found = rows.toArrow().combine_chunks()
     texts = found.column("text").combine_chunks() if found.num_rows else pa.array([], pa.string())
-    return fit(texts, found.column("toxic").to_numpy() == 1)
+    share = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).head()[0]
+    return fit(texts, found.column("toxic").to_numpy() == 1, share)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
