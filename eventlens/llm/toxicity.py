@@ -15,6 +15,7 @@ per letter and gap.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -203,7 +204,10 @@ def _calibrate(score: np.ndarray, toxic: np.ndarray, share: float) -> tuple[floa
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, share: float | None = None, landmarks: int = LANDMARKS, rounds: int = ROUNDS) -> ToxicityModel:
-    """Train on labelled texts, ``share`` of which are toxic before sampling. Where only one label occurs, every text gets it; without any, 0."""
+    """Train on labelled texts, of which ``share`` were toxic before sampling.
+
+    Where only one label occurs, every text gets it; without any, 0.
+    """
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(_CODES**3), 0.0, 5.0 if len(toxic) and toxic.all() else -5.0)
     found = all_letters(texts)
@@ -243,17 +247,22 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROW
     """Fit on at most ``rows_per_label`` documents of each label, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and toxic (0, 1); other values, and labels without a
-    document, are ignored. Only the distinct words of the chosen texts reach
-    the driver.
+    document, are ignored. One task gets the distinct words of the chosen texts
+    and trains on them; the model, whose size is fixed, goes to the driver.
     """
     order = F.xxhash64("doc_id")
     chosen = [labels.where(F.col("toxic") == v).select("doc_id", "toxic").orderBy(order, "doc_id").limit(rows_per_label) for v in (0, 1)]
     text = F.array_join(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")), " ")
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", text.alias("text"))
-    found = rows.toArrow().combine_chunks()
-    texts = found.column("text").combine_chunks() if found.num_rows else pa.array([], pa.string())
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), text.alias("text"))
     share = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).head()[0]
-    return fit(texts, found.column("toxic").to_numpy() == 1, share)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(batches, pa.schema([("toxic", pa.int32()), ("text", pa.string())])).combine_chunks()
+        texts = found.column("text").chunk(0) if found.num_rows else pa.array([], pa.string())
+        yield pa.record_batch([pa.array([pickle.dumps(fit(texts, found.column("toxic").to_numpy() == 1, share))])], ["model"])
+
+    trained = rows.repartition(1).mapInArrow(run, "model binary").head()
+    return pickle.loads(trained[0]) if trained else fit(pa.array([], pa.string()), np.zeros(0, bool))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
