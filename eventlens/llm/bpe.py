@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from eventlens.llm.text_arrays import text_blocks
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 800_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -37,12 +37,12 @@ def byte_letters() -> list[str]:
 class BytePairCodec:
     """Vocabulary and merges of a tokenizer file (JSON, byte-level BPE without a normalizer)."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, added_tokens: bool = True):
         spec = json.loads(tokenizer_json)
         vocabulary = spec["model"]["vocab"]
         letters = byte_letters()
         byte_of = {letter: b for b, letter in enumerate(letters)}
-        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.added = {t["content"]: t["id"] for t in spec["added_tokens"] if added_tokens}
         self.first_ids = np.array([vocabulary[x] for x in letters], np.int64)
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         keys = np.array([self._pair(vocabulary[a], vocabulary[b]) for a, b in merges], np.int64)
@@ -150,17 +150,19 @@ class BytePairCodec:
         return [joined[i:j].decode("utf-8", "replace") for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
-def encode(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str | Path, added_tokens: bool = True) -> DataFrame:
     """(doc_id, token_ids array<int>) of each whole text; ``tokenizer_path`` is a file that the driver can open.
 
-    No special tokens are added, nothing is cut or padded. A null or empty
+    No special tokens are added, nothing is cut or padded. The string of a
+    special token in a text has its id, or, without ``added_tokens``, is text
+    like any other. A null or empty
     text has no tokens. Repeated rows stay; no rows give no rows. Other columns
     are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(shared.value)
+        codec = BytePairCodec(shared.value, added_tokens)
         for batch in batches:
             for row, offsets, _ in text_blocks(batch.column(1)):
                 part = batch.slice(row, len(offsets) - 1)

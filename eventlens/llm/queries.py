@@ -8,10 +8,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, decontamination, simhash_dedup, substring_dedup, toxicity
-from eventlens.llm.tables import read
+from eventlens.llm import bpe, decontamination, embedding_dedup, language_id, quality, simhash_dedup, substring_dedup, token_files, toxicity, warc
+from eventlens.llm.tables import read, stored
+from eventlens.session import work_dir
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE, END_OF_DOCUMENT = "byte_bpe_50k.json", 50256
 
 
 def tokenizer_path() -> Path:
@@ -55,3 +56,40 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how much of it was found."""
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out from training."""
+    docs = read(spark, folder, "documents")
+    model = language_id.train(docs.where(_fold(4) != 2))
+    found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), language_id.language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.confident")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embedding_dedup.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality by a model that learns from heuristics, and whether to keep it."""
+    docs = read(spark, folder, "documents")
+    scored = docs.select("doc_id", quality.quality(F.col("text"), quality.train(docs)).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to flat token files and count each one's tokens from the files."""
+    tokens = bpe.encode(read(spark, folder, "documents"), tokenizer_path(), added_tokens=False)
+    written = stored(token_files.write_token_files(tokens, work_dir(spark, "tokens"), END_OF_DOCUMENT), "written")
+    counted = token_files.count_tokens(written, END_OF_DOCUMENT)
+    return written.join(counted, ["file", "number"]).select("doc_id", "n_tokens")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, look each one up in the capture index and read its record back."""
+    pages = read(spark, folder, "pages")
+    captures = warc.write_archives(pages, work_dir(spark, "archives"))
+    index = warc.write_index(captures, work_dir(spark, "archive_index"))
+    keys = pages.select(warc.url_key(F.col("url"), F.col("page_id")).alias("url_key"))
+    return warc.read_records(warc.find_captures(keys, index), with_payload=False).drop("url")

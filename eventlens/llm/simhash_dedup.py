@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
+from eventlens.llm.grouping import dealt_groups, whole_groups
 from eventlens.llm.tables import stored
 
 SHINGLE_WORDS, MAX_BITS, HASH_SEED = 4, 4, 42
@@ -114,61 +115,31 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = root
 
 
-def _group_links(max_bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows sorted by group; a group may go over several batches."""
-        held: list[pa.RecordBatch] = []
+def close_links(codes: DataFrame, max_bits: int = MAX_BITS, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """(node, fingerprint) with distinct fingerprints to links (a, b) that connect all close ones."""
 
-        def links(rows: pa.Table) -> pa.RecordBatch:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches):
             group, node, code = (rows.column(c).to_numpy() for c in ("group", "node", "fingerprint"))
             heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-            out_a, out_b = [], []
+            found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for i, j in zip(heads.tolist(), [*heads[1:].tolist(), len(group)]):
                 if j - i < 2:
                     continue
                 codes = code[i:j].view(np.uint64)
                 order = np.argsort(gray_rank(codes))
-                codes, nodes = codes[order], node[i:j][order]
                 labels = np.arange(j - i)
-                for a, b in close_pairs(codes, max_bits):
+                for a, b in close_pairs(codes[order], max_bits):
                     merge_labels(labels, a, b)
                 linked = np.flatnonzero(labels != np.arange(j - i))
-                out_a.append(nodes[linked])
-                out_b.append(nodes[labels[linked]])
-            return pa.record_batch([pa.array(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64)) for x in (out_a, out_b)], ["a", "b"])
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            group = batch.column(0).to_numpy()
-            last = int(np.searchsorted(group, group[-1])) if group[0] <= group[-1] else int(np.flatnonzero(group != group[-1])[-1]) + 1
-            if last:
-                yield links(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield links(pa.Table.from_batches(held))
+                found_a.append(node[i:j][order][linked])
+                found_b.append(node[i:j][order][labels[linked]])
+            yield pa.record_batch([pa.array(np.concatenate(x)) for x in (found_a, found_b)], ["a", "b"])
 
-    return run
-
-
-def close_links(codes: DataFrame, max_bits: int = MAX_BITS, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """(node, fingerprint) with distinct fingerprints to links (a, b) that connect all close ones.
-
-    Groups of over ``group_rows`` rows are dealt into strata; each pair of
-    strata is a group of its own, so no comparison is lost and no task holds
-    the whole group.
-    """
     cuts = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
     patterns = F.array(*(F.struct(F.lit(i).alias("mask"), F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low).alias("pattern")) for i, (low, high) in enumerate(zip(cuts, cuts[1:]))))
     rows = codes.select("node", "fingerprint", F.inline(patterns))
-    large = rows.groupBy("mask", "pattern").count().where(F.col("count") > group_rows).withColumn("strata", F.ceil(F.col("count") / group_rows).cast("int")).drop("count")
-    own = F.pmod(F.xxhash64("node"), F.coalesce("strata", F.lit(1))).cast("int")
-    dealt = rows.join(large, ["mask", "pattern"], "left").withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("strata", F.lit(1)) - 1)))
-    group = F.xxhash64("mask", "pattern", F.least("own", "other"), F.greatest("own", "other"))
-    dealt = dealt.select(group.alias("group"), "node", "fingerprint")
-    return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(_group_links(max_bits), "a long, b long")
+    return dealt_groups(rows, ["mask", "pattern"], "node", group_rows).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
