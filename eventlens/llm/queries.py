@@ -83,7 +83,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     tokens = bpe.encode(read(spark, folder, "documents"), tokenizer_path(), added_tokens=False)
     written = stored(token_files.write_token_files(tokens, work_dir(spark, "tokens"), END_OF_DOCUMENT), "written")
     counted = token_files.count_tokens(written, END_OF_DOCUMENT)
-    return written.join(counted, ["file", "number"]).select("doc_id", "n_tokens")
+    return written.hint("merge").join(counted, ["file", "number"]).select("doc_id", "n_tokens")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
