@@ -100,7 +100,7 @@ def trust(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
     that find nothing wrong mostly repeat each other, so together they count as
     one.
     """
-    patterns = np.array(sorted(counts))
+    patterns = np.array(sorted(counts), np.int64)
     number = np.array([counts[p] for p in patterns.tolist()], np.float64)
     vote = patterns[:, None] // 3 ** np.arange(len(LIMITS)) % 3
     good = ((vote == GOOD).sum(1) + 1) / ((vote != NO_VOTE).sum(1) + 2)
