@@ -195,7 +195,7 @@ def cost_baseline(ex: DataFrame) -> DataFrame:
 
 def epsilon(queries: DataFrame, groups: DataFrame) -> DataFrame:
     """(query_id, epsilon, v): exploration shrinking linearly from 1 - 1/v to 0 over the test period."""
-    j = queries.join(groups, "group_id")
+    j = queries.join(groups.where(F.size("variants") > 0), "group_id")
     v = F.size("variants")
     m = F.lit(1.0) - F.lit(1.0) / v.cast("double")
     e = F.expr("(unix_micros(query_time) - unix_micros(period_start)) div 60000000")

@@ -8,9 +8,9 @@ The best-scoring ids per item and indicator are the item's correlators.
 
 Scale notes: the pair tables are distinct, so each join input is already
 pre-aggregated; the counts are aggregated map-side right after the join. A
-user with very many items (a hot key) is split over several tasks by salting
-(``split_hot_users``) before the join, so no single task emits all of its
-pairs. Top-k per item uses ``row_number() <= k`` which Spark turns into a
+user with very many ids in either matrix (a hot key) is split over several
+tasks by salting (``split_hot_users``) before the join, so no single task emits
+all of its pairs. Top-k per item uses ``row_number() <= k`` which Spark turns into a
 partial per-partition limit before the shuffle.
 """
 
@@ -24,7 +24,7 @@ from eventlens.functions.stats import llr, uniform_hash
 from eventlens.settings import Indicators
 
 # Users with more pairs than this are split over several join tasks.
-HOT_USER_PAIRS = 20_000
+HOT_USER_PAIRS = 4_000
 
 
 def scrub_pairs(events: DataFrame) -> DataFrame:
@@ -89,23 +89,25 @@ def count_primary_users(pairs: DataFrame, primary: str) -> int:
 def split_hot_users(left: DataFrame, right: DataFrame, hot_above: int = HOT_USER_PAIRS) -> tuple[DataFrame, DataFrame]:
     """Salt both sides of a join on ``user_id`` so hot users spread over tasks.
 
-    A user with d left rows gets s = ceil(d / hot_above) salts: each left row
-    takes one salt (by a hash of its id), each right row is repeated once per
-    salt. Joining on (user_id, salt) yields exactly the pairs of the plain join.
-    Only users above the threshold are salted; the hot-user table is at most
-    |left| / hot_above rows.
+    A user with l left and r right rows gets a grid of ceil(l / hot_above) x
+    ceil(r / hot_above) cells: each left row takes one row of the grid and is
+    repeated along it, each right row takes one column. Every pair meets in
+    exactly one cell, and no cell joins more than hot_above rows of either side,
+    whichever side is the heavy one.
     """
-    degree = left.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
-    hot = degree.where(F.col("d") > hot_above).select(
-        "user_id", F.ceil(F.col("d") / F.lit(hot_above)).cast("int").alias("salts")
-    )
-    l2 = left.join(hot, "user_id", "left").withColumn(
-        "salt", F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("item_id"), F.col("salts")).cast("int"))
-    ).drop("salts")
-    r2 = right.join(hot, "user_id", "left").withColumn(
-        "salt", F.explode(F.when(F.col("salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("salts") - 1)))
-    ).drop("salts")
-    return l2, r2
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(hot_above)).cast("int").alias(name))
+
+    hot = parts(left, "rows").join(parts(right, "columns"), "user_id").where((F.col("rows") > 1) | (F.col("columns") > 1))
+
+    def salted(df: DataFrame, own: str, other: str, key: str) -> DataFrame:
+        part = F.coalesce(F.pmod(F.xxhash64(key), F.col(own)).cast("int"), F.lit(0))
+        along = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1))
+        cell = df.join(hot, "user_id", "left").withColumn("own", part).withColumn("along", along)
+        row, column = ("own", "along") if own == "rows" else ("along", "own")
+        return cell.withColumn("salt", F.struct(F.col(row).alias("row"), F.col(column).alias("column"))).drop("rows", "columns", "own", "along")
+
+    return salted(left, "rows", "columns", "item_id"), salted(right, "columns", "rows", "other_id")
 
 
 def cooccurrence_counts(pairs: DataFrame, primary: str, hot_above: int = HOT_USER_PAIRS) -> DataFrame:

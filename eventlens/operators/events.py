@@ -66,6 +66,16 @@ def route_recommender(log: DataFrame, indicators: Indicators) -> DataFrame:
     )
 
 
+def quarantined(routed: DataFrame) -> DataFrame:
+    """Rows of a routed log that can't be stored, with an error class and a message."""
+    invalid = F.col("route") == "invalid"
+    kind = F.when(invalid, "ParseError").when(F.col("event") == "$set", "NotImplemented").otherwise("WrongParams")
+    message = F.when(invalid, F.lit("a required field is missing or can't be read")).otherwise(
+        F.concat(F.col("event"), F.lit(" isn't supported for "), F.col("entity_type"))
+    )
+    return routed.where(F.col("route").isin("invalid", "error")).withColumns({"error_class": kind, "message": message})
+
+
 def reject_recommender(log: DataFrame) -> DataFrame:
     """Rejected rows with an error class: ParseError, NotImplemented or WrongParams.
 

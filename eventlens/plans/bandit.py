@@ -11,6 +11,8 @@ from pyspark.sql.window import Window
 from eventlens.operators import bandit as bd
 from eventlens.operators import bandit_model as bm
 from eventlens.operators.rows import upsert_rows as upsert
+from eventlens.session import work_dir
+from eventlens.sources.models import replace_table
 from eventlens.sources.tables import read_table
 
 
@@ -39,8 +41,18 @@ def route_bandit_events(spark: SparkSession, folder: str) -> DataFrame:
     return bd.route_bandit(f.log, f.intervals)
 
 
-def ingest_bandit_events(spark: SparkSession, folder: str) -> DataFrame:
-    return fold(spark, folder).usage
+def ingest_bandit_events(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Take in the page-variant log; returns the stored usage.
+
+    Tables groups, profiles, usage and quarantine under ``store`` get a new version each.
+    """
+    store = store or work_dir(spark, "bandit")
+    f = fold(spark, folder)
+    routes = bd.route_bandit(f.log, f.intervals)
+    replace_table(routes.where(F.col("route").isin("invalid", "error", "out_of_sequence")), f"{store}/quarantine")
+    replace_table(f.groups.select("group_id", "period_start", "period_end", "variants", "defined_at"), f"{store}/groups")
+    replace_table(f.profiles, f"{store}/profiles")
+    return replace_table(f.usage, f"{store}/usage")
 
 
 def fold_groups(spark: SparkSession, folder: str) -> DataFrame:

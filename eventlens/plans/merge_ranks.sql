@@ -1,4 +1,4 @@
--- Popularity, trend and hot ranks of every primary item over the 90 days before 2026-04-01 UTC.
+-- Popularity, trend and hot ranks of every primary item over the 3650 days before 2026-04-01 UTC.
 WITH ind AS (
     SELECT DISTINCT indicator, unnest(list_distinct(list_append(aliases, indicator))) AS alias
     FROM indicator_settings WHERE engine = 'recommender'
@@ -30,12 +30,12 @@ WITH ind AS (
     SELECT coalesce(target_entity_id, '') AS item_id, ts FROM stored WHERE indicator = (SELECT indicator FROM prim)
 ), c AS (
     SELECT item_id,
-        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-02-15 00:00:00+00') AS older,
-        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-02-15 00:00:00+00' AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') AS newer,
-        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-01-31 00:00:00+00') AS old,
-        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-01-31 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-02 00:00:00+00') AS middle,
-        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') AS new,
-        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') AS allw
+        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 315360000 SECOND AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 157680000 SECOND) AS older,
+        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 157680000 SECOND AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') AS newer,
+        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 315360000 SECOND AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 210240000 SECOND) AS old,
+        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 210240000 SECOND AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 105120000 SECOND) AS middle,
+        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 105120000 SECOND AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') AS new,
+        count(*) FILTER (WHERE ts > TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 315360000 SECOND AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') AS allw
     FROM w GROUP BY item_id
 )
 SELECT i.item_id,

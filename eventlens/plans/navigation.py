@@ -13,8 +13,9 @@ from eventlens.operators import ranks as rk
 from eventlens.operators import scoring as sc
 from eventlens.operators.rows import Condition, remove_rows as remove, update_rows as update
 from eventlens.plans.common import journey_indicators
-from eventlens.session import cut_lineage
+from eventlens.session import cut_lineage, work_dir
 from eventlens.settings import DEFAULT_TRAIL_LENGTH
+from eventlens.sources.models import replace_table
 from eventlens.sources.tables import read_table
 
 
@@ -26,8 +27,18 @@ def route_nav_events(spark: SparkSession, folder: str) -> DataFrame:
     return _routed(spark, folder).select("ingest_seq", "route")
 
 
-def ingest_nav_events(spark: SparkSession, folder: str) -> DataFrame:
-    return nav.nav_event_table(_routed(spark, folder))
+def ingest_nav_events(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Take in the navigation log; returns the stored events.
+
+    Tables events, deletes and quarantine under ``store`` get a new version each.
+    """
+    store = store or work_dir(spark, "navigation")
+    routed = _routed(spark, folder)
+    kind = F.when(F.col("route") == "invalid", "ParseError").when(F.col("route") == "error", "WrongParams")
+    replace_table(routed.withColumn("error_class", kind).where("error_class is not null"), f"{store}/quarantine")
+    deletes = routed.where(F.col("route").isin("user_delete", "model_delete"))
+    replace_table(deletes.select("ingest_seq", "route", "entity_id"), f"{store}/deletes")
+    return replace_table(nav.nav_event_table(routed), f"{store}/events")
 
 
 def _trails(spark: SparkSession, folder: str, n: int = DEFAULT_TRAIL_LENGTH):
@@ -61,10 +72,11 @@ def nav_hints_by_decay(spark: SparkSession, folder: str, how: str = "click-order
     return h.select(F.lit(how).alias("decay"), "conversion_id", "nav_id", "weight")
 
 
-def train_nav_hints(spark: SparkSession, folder: str) -> DataFrame:
-    """Hints by click-order decay over 50-step trails, model deletes applied."""
+def train_nav_hints(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Hints by click-order decay over 50-step trails, model deletes applied; the hints table under ``store`` is replaced."""
     t, routed = _trails(spark, folder)
-    return nav.hints(nav.decay(t, "click-order"), routed).where(F.col("weight") > 0)
+    hints = nav.hints(nav.decay(t, "click-order"), routed).where(F.col("weight") > 0)
+    return replace_table(hints, f"{store or work_dir(spark, 'navigation')}/hints")
 
 
 def nav_hint_queries(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +105,7 @@ def _journey_model(spark: SparkSession, folder: str):
     tagged, routed, ind = _journeys(spark, folder)
     training = jr.converted(tagged, routed)
     events = training.select("user_id", F.col("event").alias("indicator"), "target_id")
-    pairs = cco.limit_to_primary_users(cco.scrub_pairs(events), ind.primary)
+    pairs = cut_lineage(cco.limit_to_primary_users(cco.scrub_pairs(events), ind.primary))
     corr = cco.train_correlators(pairs, ind)
     return corr, pairs, training, tagged, ind
 
@@ -111,8 +123,9 @@ def rank_popular_all(spark: SparkSession, folder: str) -> DataFrame:
 def journey_hint_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible pages ranked by the user's waiting and converted history against the journey model.
 
-    Score = summed idf of matched history terms (as recommender queries); ties by
-    journey popularity, then page id. Top ``num`` (null = 1) per query.
+    Score = summed idf of matched history terms (as recommender queries), 0 for
+    pages that match nothing, which so come last; ties by journey popularity,
+    then page id. Top ``num`` (null = 1) per query.
     """
     corr, pairs, training, tagged, ind = _journey_model(spark, folder)
     corr = cut_lineage(corr)
@@ -125,7 +138,7 @@ def journey_hint_queries(spark: SparkSession, folder: str) -> DataFrame:
     scores = sc.term_score(terms, corr, n_items)
     eligible = queries.select("query_id", F.coalesce("num", F.lit(1)).alias("num"), F.explode(F.array_distinct("eligible_nav_ids")).alias("item_id"))
     pop = rk.rank_popular_all(training).withColumnRenamed("rank", "pop_rank")
-    scored = eligible.join(scores, ["query_id", "item_id"]).join(pop, "item_id", "left")
+    scored = eligible.where(F.col("item_id").isNotNull()).join(scores, ["query_id", "item_id"], "left").join(pop, "item_id", "left").fillna(0.0, ["score"])
     w = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), F.col("pop_rank").desc_nulls_last(), F.col("item_id"))
     ranked = scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= F.col("num"))
     return ranked.select("query_id", F.col("item_id").alias("nav_id"), "score", F.col("position").cast("int"))

@@ -2,14 +2,14 @@
 
 Queries are rows of ``rec_queries``; every step (history, clause terms, rule
 matches, blacklist, date limits, backfill, paging) is a join or an aggregation
-keyed by query, so a batch of any size is one distributed job. The trained
-correlators are checkpointed once per job, cutting their lineage.
+keyed by query, so a batch of any size is one distributed job. The correlators
+come from a published model or are trained once per job.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,40 +20,65 @@ from eventlens.operators import items as it
 from eventlens.operators import ranks as rk
 from eventlens.operators import rules as ru
 from eventlens.operators import scoring as sc
-from eventlens.operators.events import indicator_events
-from eventlens.plans.common import REFERENCE_NOW, recommender_indicators, routed_log
-from eventlens.session import cut_lineage
+from eventlens.plans.common import REFERENCE_NOW, recommender_indicators, routed_log, stored_events
+from eventlens.session import cut_lineage, work_dir
 from eventlens.settings import DEFAULT_NUM_RESULTS, DEFAULT_POPULARITY_WINDOW, Indicators
+from eventlens.sources.models import read_current, replace_table
 from eventlens.sources.tables import read_table
 
 
-@dataclass
 class Model:
-    indicators: Indicators
-    events: DataFrame
-    corr: DataFrame
-    items: DataFrame
-    n_items: int
-    folded: DataFrame
-    queries: DataFrame
+    """What queries need, each part computed when it is first used.
 
+    With ``model_root`` the correlators and items come from the model published
+    there; without it they are trained from the log, once, and only for queries
+    that match items.
+    """
 
-def load_model(spark: SparkSession, folder: str) -> Model:
-    """Train the correlator model from the log and gather what queries need.
+    def __init__(self, spark: SparkSession, folder: str, model_root: str | None = None):
+        self.spark, self.folder, self.model_root = spark, folder, model_root
+        self.queries = read_table(spark, folder, "rec_queries")
 
-    The pair table is written to the checkpoint folder once; the user count,
-    the correlators and the model items are all derived from that copy.
-    """
-    ind = recommender_indicators(spark, folder)
-    routed = routed_log(spark, folder, ind)
-    events = indicator_events(routed)
-    pairs = cut_lineage(cco.limit_to_primary_users(cco.scrub_pairs(events), ind.primary))
-    corr = cut_lineage(cco.train_correlators(pairs, ind))
-    items = cut_lineage(pairs.where(F.col("indicator") == ind.primary).select(F.col("target_id").alias("item_id")).distinct())
-    n_items = items.count()
-    folded = it.folded_item_properties(routed)
-    queries = read_table(spark, folder, "rec_queries")
-    return Model(ind, events, corr, items, n_items, folded, queries)
+    @cached_property
+    def indicators(self) -> Indicators:
+        return recommender_indicators(self.spark, self.folder)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return stored_events(self.spark, self.folder, self.indicators)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return cut_lineage(cco.limit_to_primary_users(cco.scrub_pairs(self.events), self.indicators.primary))
+
+    @cached_property
+    def published(self) -> DataFrame | None:
+        return read_current(self.spark, self.model_root) if self.model_root else None
+
+    @cached_property
+    def corr(self) -> DataFrame:
+        if self.published is None:
+            return cut_lineage(cco.train_correlators(self.pairs, self.indicators))
+        lists = F.array(*(F.struct(F.lit(n).alias("indicator"), F.col(n.replace("-", "_")).alias("ids")) for n in self.indicators.names))
+        return self.published.select("item_id", F.inline(lists)).select("indicator", "item_id", F.explode("ids").alias("correlated_id"))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        if self.published is not None:
+            return self.published.select("item_id")
+        return cut_lineage(self.pairs.where(F.col("indicator") == self.indicators.primary).select(F.col("target_id").alias("item_id")).distinct())
+
+    @cached_property
+    def n_items(self) -> int:
+        return self.items.count()
+
+    @cached_property
+    def folded(self) -> DataFrame:
+        return it.folded_item_properties(routed_log(self.spark, self.folder, self.indicators))
+
+
+def load_model(spark: SparkSession, folder: str, model_root: str | None = None) -> Model:
+    return Model(spark, folder, model_root)
 
 
 def _history(m: Model) -> DataFrame:
@@ -265,28 +290,30 @@ def with_ranks(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW)
     return _with_ranks(m, page, now).select("query_id", "item_id", "pop_rank", "trend_rank", "hot_rank")
 
 
-def recommend_batch(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
+def recommend_batch(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW, model_root: str | None = None) -> DataFrame:
     """Full answer of every query: one page of (item, score, position) with rank values."""
-    m = load_model(spark, folder)
+    m = load_model(spark, folder, model_root)
     page = _page(m, _page_candidates(m, now))
     out = _with_ranks(m, page, now)
     return out.select("query_id", "position", "item_id", "score", "pop_rank", "trend_rank", "hot_rank")
 
 
-def recommend_all_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Top k per user with primary history, excluding the user's primary items; no backfill."""
-    m = load_model(spark, folder)
+def recommend_all_users(spark: SparkSession, folder: str, k: int = 10, model_root: str | None = None, store: str | None = None) -> DataFrame:
+    """Top k per user with primary history, excluding the user's primary items; no backfill.
+
+    The table under ``store`` is replaced; it is sorted by user, so that a
+    lookup reads few row groups.
+    """
+    m = load_model(spark, folder, model_root)
     users = m.events.where(F.col("indicator") == m.indicators.primary).select("user_id").distinct()
     history = sc.user_history(m.events, users, m.indicators, key="user_id")
     terms = history.select("user_id", F.lit("user").alias("clause"), "indicator", F.col("target_id").alias("term"), F.lit(1.0).alias("boost"))
     scores = sc.term_score(terms, m.corr, m.n_items, key="user_id")
-    owned = history.where(F.col("indicator") == m.indicators.primary).select("user_id", F.col("target_id").alias("item_id"))
+    # The history is cut to the newest events; what a user owns is not.
+    owned = m.events.where(F.col("indicator") == m.indicators.primary).select("user_id", F.col("target_id").alias("item_id")).distinct()
     scores = scores.join(owned, ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), F.col("item_id"))
     top = scores.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-    return top.select("user_id", "item_id", "score", F.col("position").cast("int"))
-
-
-def write_user_recommendations(recs: DataFrame, path: str, partitions: int = 64) -> None:
-    """Write per-user results range-partitioned and sorted by user for lookups (to a new path)."""
-    recs.repartitionByRange(partitions, "user_id").sortWithinPartitions("user_id", "position").write.mode("errorifexists").parquet(path)
+    top = top.select("user_id", "item_id", "score", F.col("position").cast("int"))
+    by_user = top.repartitionByRange("user_id").sortWithinPartitions("user_id", "position")
+    return replace_table(by_user, store or work_dir(spark, "user_recommendations"))

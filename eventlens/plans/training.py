@@ -127,7 +127,7 @@ def rank_user_defined(spark: SparkSession, folder: str, field: str = "price") ->
     return rk.rank_user_defined(it.folded_item_properties(routed_log(spark, folder)), field)
 
 
-def merge_ranks(spark: SparkSession, folder: str, end: datetime = REFERENCE_NOW, duration: timedelta = RECENT_WINDOW) -> DataFrame:
+def merge_ranks(spark: SparkSession, folder: str, end: datetime = REFERENCE_NOW, duration: timedelta = DEFAULT_POPULARITY_WINDOW) -> DataFrame:
     pairs, ind = _limited_pairs(spark, folder)
     items = pairs.where(F.col("indicator") == ind.primary).select(F.col("target_id").alias("item_id")).distinct()
     counts = rk.window_counts(_primary_events(spark, folder), end, duration)

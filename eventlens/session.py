@@ -37,7 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    spark.conf.set("spark.checkpoint.dir", path)
+    """Set the folder of a running session; ``spark.checkpoint.dir`` itself can only be set before one starts."""
     spark.sparkContext.setCheckpointDir(path)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import parse_event_time, utc_day
+from eventlens.sources.tables import read_if_written
 
 REQUIRED = ("event", "entityType", "entityId", "eventTime")
 
@@ -73,10 +74,7 @@ def import_report(lines: DataFrame) -> DataFrame:
 
 def import_new_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
     """Append the events of lines past the last imported ingest_seq to a table (restartable)."""
-    try:
-        done = spark.read.parquet(table_path).agg(F.max("ingest_seq")).first()[0]
-    except Exception:
-        done = None
+    done = read_if_written(spark, table_path, "ingest_seq bigint").agg(F.max("ingest_seq")).first()[0]
     todo = lines if done is None else lines.where(F.col("ingest_seq") > F.lit(done))
     events = import_events(todo)
     events.write.mode("append").parquet(table_path)
@@ -122,11 +120,7 @@ def mirror_events(log: DataFrame, path: str) -> DataFrame:
     """
     spark = log.sparkSession
     manifest = f"{path}/_mirrored"
-    try:
-        done = spark.read.parquet(manifest)
-        todo = log.join(done, "ingest_seq", "left_anti")
-    except Exception:
-        todo = log
+    todo = log.join(read_if_written(spark, manifest, "ingest_seq bigint"), "ingest_seq", "left_anti")
     todo = todo.withColumn("day", F.date_format(utc_day("creation_time"), "yy-MM-dd")).withColumn("value", sender_json(log))
     todo = todo.select("day", "ingest_seq", "value")
     # Range partitions on (day, ingest_seq): a busy day is spread over several

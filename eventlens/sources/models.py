@@ -57,8 +57,8 @@ def publish_model(model: DataFrame, root: str, max_writers: int | None = None) -
     """Write ``model`` as a new version and make it current; returns (version, rows, previous)."""
     spark = model.sparkSession
     version = f"v={int(time.time() * 1000)}"
-    while version in _WRITTEN_HERE:
-        version = f"v={int(time.time() * 1000) + 1}"
+    while f"{root}/{version}" in _WRITTEN_HERE:
+        version = f"v={int(version[2:]) + 1}"
     out = model.coalesce(max_writers) if max_writers else model
     out.write.mode("errorifexists").parquet(f"{root}/{version}")
     _WRITTEN_HERE.add(f"{root}/{version}")
@@ -77,3 +77,9 @@ def publish_model(model: DataFrame, root: str, max_writers: int | None = None) -
         old_fs.delete(old, True)
         _WRITTEN_HERE.discard(f"{root}/{previous}")
     return version, rows, previous
+
+
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Make ``df`` the current version of the table under ``root`` and read it back."""
+    publish_model(df, root)
+    return read_current(df.sparkSession, root)
