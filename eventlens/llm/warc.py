@@ -18,7 +18,6 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
