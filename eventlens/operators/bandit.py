@@ -175,15 +175,26 @@ def feature_tokens(usage: DataFrame, profiles: DataFrame) -> DataFrame:
     return fixed.unionByName(prof).select("group_id", "user_id", _clean(F.col("token")).alias("token")).distinct()
 
 
+def _cost(variant: Column, shown: Column, converted: Column) -> Column:
+    """0 for the variant shown to a user who converted, 2 if the user didn't, 1 for the others."""
+    return F.when((variant == shown) & converted, 0.0).when(variant == shown, 2.0).otherwise(1.0)
+
+
 def examples(usage: DataFrame, groups: DataFrame) -> DataFrame:
-    """(group_id, user_id, variant_index, variant, cost): 0 shown+converted, 2 shown only, 1 other."""
+    """(group_id, user_id, variant_index, variant, cost) for each stored usage and variant of its group."""
     g = groups.select("group_id", F.posexplode("variants").alias("variant_index", "variant"))
     j = usage.withColumnRenamed("variant", "shown").join(g, "group_id")
-    shown = F.col("variant") == F.col("shown")
-    cost = F.when(shown & F.col("converted"), 0.0).when(shown, 2.0).otherwise(1.0)
+    cost = _cost(F.col("variant"), F.col("shown"), F.col("converted"))
     return j.select("group_id", "user_id", F.col("variant_index").cast("int"), "variant", cost.alias("cost"))
 
 
+def training_rows(usage: DataFrame, groups: DataFrame) -> DataFrame:
+    """(group_id, user_id, variants, costs, usage_hash): each stored usage with the cost of every variant of its group."""
+    j = usage.join(groups.where(F.size("variants") > 0).select("group_id", "variants"), "group_id")
+    costs = F.transform("variants", lambda v: _cost(v, F.col("variant"), F.col("converted")))
+    return j.select("group_id", "user_id", "variants", costs.alias("costs"), F.xxhash64("user_id", "variant", "converted", "variants").alias("usage_hash"))
+
+
 def cost_baseline(ex: DataFrame) -> DataFrame:
     return ex.groupBy("group_id", "variant_index").agg(
         F.first("variant").alias("variant"),

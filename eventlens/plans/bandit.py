@@ -11,8 +11,8 @@ from pyspark.sql.window import Window
 from eventlens.operators import bandit as bd
 from eventlens.operators import bandit_model as bm
 from eventlens.operators.rows import upsert_rows as upsert
-from eventlens.session import work_dir
-from eventlens.sources.models import replace_table
+from eventlens.session import cut_lineage, work_dir
+from eventlens.sources.models import current_version, read_current, replace_table
 from eventlens.sources.tables import read_table
 
 
@@ -107,20 +107,31 @@ def _token_sets(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("group_id", "user_id").agg(F.collect_set("token").alias("tokens"))
 
 
-def _train(f: Folded, max_iter: int = 100):
-    ex = bd.examples(f.usage, f.groups)
-    model, fitted = bm.fit(ex, _token_sets(bd.feature_tokens(f.usage, f.profiles)), max_iter)
-    return model, fitted, ex
+def cost_models(f: Folded, store: str) -> DataFrame:
+    """The cost models under ``store``, brought up to date with the stored usage.
 
-
-def train_bandit_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Per (group, variant): examples, baseline mean cost and the fitted model's training MSE."""
-    f = fold(spark, folder)
-    _, fitted, _ = _train(f)
-    err = (F.col("prediction") - F.col("cost")) * (F.col("prediction") - F.col("cost"))
-    return fitted.groupBy("group_id", "variant").agg(
-        F.count(F.lit(1)).alias("examples"), F.avg("cost").alias("baseline_cost"), F.avg(err).alias("model_mse")
-    )
+    Only groups whose usage or variants changed since the last run are trained;
+    those without usage are dropped.
+    """
+    spark = f.usage.sparkSession
+    rows = bd.training_rows(f.usage, f.groups)
+    state = cut_lineage(rows.groupBy("group_id").agg(F.bit_xor("usage_hash").alias("usage_state")))
+    changed, kept = state, None
+    if current_version(spark, store):
+        stored = read_current(spark, store)
+        known = stored.where("bucket is null").select("group_id", "usage_state").distinct()
+        changed = state.join(known, ["group_id", "usage_state"], "left_anti")
+        kept = stored.join(state.join(known, ["group_id", "usage_state"]), ["group_id", "usage_state"], "left_semi")
+    tokens = _token_sets(bd.feature_tokens(f.usage, f.profiles))
+    fitted = bm.fit(rows.join(changed, "group_id", "left_semi").join(tokens, ["group_id", "user_id"]))
+    fitted = fitted.join(changed, "group_id")
+    return replace_table(fitted.unionByName(kept) if kept is not None else fitted, store)
+
+
+def train_bandit_models(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Per (group, variant): examples, baseline mean cost and the fitted model's training MSE; the models are kept under ``store``."""
+    models = cost_models(fold(spark, folder), store or work_dir(spark, "bandit_models"))
+    return models.where("bucket is null").select("group_id", "variant", "examples", "baseline_cost", "model_mse")
 
 
 def _query_tokens(queries: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -135,22 +146,20 @@ def _query_tokens(queries: DataFrame, profiles: DataFrame) -> DataFrame:
     return j.select("query_id", "group_id", "user_id", F.array_distinct(F.transform(tokens, lambda t: F.regexp_replace(t, r"[|:]", ""))).alias("tokens"))
 
 
-def _greedy(spark: SparkSession, folder: str, f: Folded):
+def _greedy(spark: SparkSession, folder: str, f: Folded, model_root: str | None = None):
+    """Best variant per query by the models published under ``model_root``; without it they are trained."""
     queries = read_table(spark, folder, "bandit_queries")
-    trained_groups = f.usage.select("group_id").distinct()
-    q = queries.join(f.groups.select("group_id"), "group_id", "left_semi").join(trained_groups, "group_id", "left_semi")
-    model, _, _ = _train(f)
-    rows = _query_tokens(q, f.profiles).join(
-        f.groups.select("group_id", F.posexplode("variants").alias("variant_index", "variant")), "group_id"
-    )
-    pred = bm.predict(model, rows)
+    models = read_current(spark, model_root) if model_root else cost_models(f, work_dir(spark, "bandit_models"))
+    q = queries.join(f.groups.select("group_id"), "group_id", "left_semi").dropDuplicates(["query_id"])
+    current = f.groups.select("group_id", F.posexplode("variants").alias("variant_index", "variant"))
+    pred = bm.predict(models, _query_tokens(q, f.profiles)).join(current, ["group_id", "variant_index", "variant"], "left_semi")
     w = Window.partitionBy("query_id").orderBy(F.col("prediction"), F.col("variant_index"))
     best = pred.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
     return best.select("query_id", F.col("variant").alias("best_variant"), F.col("variant_index").alias("best_index")), queries
 
 
-def bandit_greedy(spark: SparkSession, folder: str) -> DataFrame:
-    best, _ = _greedy(spark, folder, fold(spark, folder))
+def bandit_greedy(spark: SparkSession, folder: str, model_root: str | None = None) -> DataFrame:
+    best, _ = _greedy(spark, folder, fold(spark, folder), model_root)
     return best.select("query_id", "best_variant")
 
 
@@ -173,22 +182,24 @@ def bandit_default(spark: SparkSession, folder: str) -> DataFrame:
     return bd.uniform_choice(queries, untrained).select("query_id", "variant", "probability")
 
 
-def _decisions(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def _decisions(spark: SparkSession, folder: str, seed: int = 0, model_root: str | None = None) -> DataFrame:
     f = fold(spark, folder)
-    best, queries = _greedy(spark, folder, f)
+    best, queries = _greedy(spark, folder, f, model_root)
+    best = cut_lineage(best)
     eps = bd.epsilon(queries, f.groups)
     trained = bd.probabilities(best, eps, f.groups, queries)
-    untrained_groups = f.groups.join(f.usage.select("group_id").distinct(), "group_id", "left_anti")
-    default = bd.uniform_choice(queries, untrained_groups)
+    untrained = queries.join(best, "query_id", "left_anti")
+    default = bd.uniform_choice(untrained, f.groups)
     return bd.draw(trained.unionByName(default), seed)
 
 
-def bandit_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    return _decisions(spark, folder, seed).where("chosen").select("query_id", "variant")
+def bandit_sample(spark: SparkSession, folder: str, seed: int = 0, model_root: str | None = None) -> DataFrame:
+    return _decisions(spark, folder, seed, model_root).where("chosen").select("query_id", "variant")
 
 
-def bandit_decisions(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    return _decisions(spark, folder, seed).select("query_id", "variant", "probability", "chosen")
+def bandit_decisions(spark: SparkSession, folder: str, seed: int = 0, model_root: str | None = None) -> DataFrame:
+    """Probability of every variant per query and the one drawn, by the models published under ``model_root`` or trained here."""
+    return _decisions(spark, folder, seed, model_root).select("query_id", "variant", "probability", "chosen")
 
 
 # Example split of the upsert job: usage arriving from March on updates the store.
