@@ -128,12 +128,8 @@ def _chunk_states(s: DataFrame) -> DataFrame:
     return ends.select("user_id", "chunk", "carry_open", "trail_offset")
 
 
-def trails(stream: DataFrame, n: int = DEFAULT_TRAIL_LENGTH, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
-    """Steps of converted journeys.
-
-    Returns (conversion_seq, user_id, conversion_id, step, nav_id, step_seq,
-    step_time, conversion_time); step 0 is the oldest kept step.
-    """
+def number_trails(stream: DataFrame, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
+    """The stream with each event's ``trail`` number and whether it is a ``member`` of the trail or ``closing`` it."""
     s = stream.withColumn("chunk", F.floor(F.col("ingest_seq") / F.lit(chunk_seq)).cast("long"))
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("ingest_seq")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -165,12 +161,38 @@ def trails(stream: DataFrame, n: int = DEFAULT_TRAIL_LENGTH, chunk_seq: int = CH
     s = s.withColumn("opening", opening_given(F.col("carry_open"))).withColumn("closing", is_c & ~F.col("opening"))
     s = s.withColumn("start", F.when(F.col("carry_open"), F.col("start_local_open")).otherwise(F.col("start_local")))
     s = s.withColumn("trail", F.col("trail_offset") + F.sum(F.col("start").cast("long")).over(running))
-    members = s.where((F.col("kind") == "N") | F.col("opening")).select(
-        "user_id", "trail", F.col("ingest_seq").alias("step_seq"), "nav_id", F.col("event_time").alias("step_time")
+    s = s.withColumn("member", (F.col("kind") == "N") | F.col("opening"))
+    return s.select("user_id", "ingest_seq", "kind", "nav_id", "event_time", "trail", "member", "closing")
+
+
+def _last_steps(numbered: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` members of every trail; ``rn`` counts from the newest."""
+    newest = Window.partitionBy("user_id", "trail").orderBy(F.col("ingest_seq").desc())
+    return numbered.where("member").withColumn("rn", F.row_number().over(newest)).where(F.col("rn") <= n)
+
+
+def open_trails(numbered: DataFrame, n: int = DEFAULT_TRAIL_LENGTH) -> DataFrame:
+    """Steps of the trails still open at the end, as stream events that open them again in a later run."""
+    ended = numbered.where(F.col("closing") | (F.col("kind") == "D")).select("user_id", "trail").distinct()
+    steps = _last_steps(numbered, n).join(ended, ["user_id", "trail"], "left_anti")
+    return steps.select("user_id", "ingest_seq", F.lit("N").alias("kind"), "nav_id", "event_time")
+
+
+def trails(stream: DataFrame, n: int = DEFAULT_TRAIL_LENGTH, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
+    """Steps of the stream's converted journeys, see ``converted_trails``."""
+    return converted_trails(number_trails(stream, chunk_seq), n)
+
+
+def converted_trails(numbered: DataFrame, n: int = DEFAULT_TRAIL_LENGTH) -> DataFrame:
+    """Steps of converted journeys.
+
+    Returns (conversion_seq, user_id, conversion_id, step, nav_id, step_seq,
+    step_time, conversion_time); step 0 is the oldest kept step.
+    """
+    members = _last_steps(numbered, n).select(
+        "user_id", "trail", F.col("ingest_seq").alias("step_seq"), "nav_id", F.col("event_time").alias("step_time"), "rn"
     )
-    newest = Window.partitionBy("user_id", "trail").orderBy(F.col("step_seq").desc())
-    members = members.withColumn("rn", F.row_number().over(newest)).where(F.col("rn") <= n)
-    closes = s.where("closing").select(
+    closes = numbered.where("closing").select(
         "user_id",
         "trail",
         F.col("ingest_seq").alias("conversion_seq"),

@@ -15,7 +15,7 @@ from eventlens.operators.rows import Condition, remove_rows as remove, update_ro
 from eventlens.plans.common import journey_indicators
 from eventlens.session import cut_lineage, work_dir
 from eventlens.settings import DEFAULT_TRAIL_LENGTH
-from eventlens.sources.models import replace_table
+from eventlens.sources.models import current_version, read_current, replace_table
 from eventlens.sources.tables import read_table
 
 
@@ -72,11 +72,41 @@ def nav_hints_by_decay(spark: SparkSession, folder: str, how: str = "click-order
     return h.select(F.lit(how).alias("decay"), "conversion_id", "nav_id", "weight")
 
 
+def _last_run(spark: SparkSession, store: str) -> int | None:
+    """Last ingest_seq that both tables of a former hint training cover, None if there is no such run.
+
+    They differ after a run that ended between its two writes.
+    """
+    tables = [f"{store}/open_trails", f"{store}/hints"]
+    if not all(current_version(spark, t) for t in tables):
+        return None
+    trails, hints = (read_current(spark, t).agg(F.max("last_seq")).first()[0] for t in tables)
+    return trails if trails == hints else None
+
+
 def train_nav_hints(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Hints by click-order decay over 50-step trails, model deletes applied; the hints table under ``store`` is replaced."""
-    t, routed = _trails(spark, folder)
-    hints = nav.hints(nav.decay(t, "click-order"), routed).where(F.col("weight") > 0)
-    return replace_table(hints, f"{store or work_dir(spark, 'navigation')}/hints")
+    """Hints by click-order decay over 50-step trails, model deletes applied.
+
+    The hints and the open trails are kept under ``store``. A later run takes in
+    only the events after them; if they don't fit together, the whole log.
+    """
+    store = store or work_dir(spark, "navigation")
+    routed = _routed(spark, folder)
+    last_seq = F.lit(routed.agg(F.max("ingest_seq")).first()[0]).cast("long").alias("last_seq")
+    done = _last_run(spark, store)
+    if done is not None:
+        routed = routed.where(F.col("ingest_seq") > done)
+    stream = nav.trail_input(routed)
+    if done is not None:
+        stream = stream.unionByName(read_current(spark, f"{store}/open_trails").drop("last_seq"))
+    numbered = cut_lineage(nav.number_trails(stream))
+    hints = nav.hints(nav.decay(nav.converted_trails(numbered), "click-order"), routed)
+    if done is not None:
+        deleted = routed.where(F.col("route") == "model_delete").select(F.col("entity_id").alias("conversion_id"))
+        earlier = read_current(spark, f"{store}/hints").drop("last_seq").join(deleted, "conversion_id", "left_anti")
+        hints = hints.unionByName(earlier).groupBy("conversion_id", "nav_id").agg(F.sum("weight").alias("weight"))
+    replace_table(nav.open_trails(numbered).select("*", last_seq), f"{store}/open_trails")
+    return replace_table(hints.where(F.col("weight") > 0).select("*", last_seq), f"{store}/hints").drop("last_seq")
 
 
 def nav_hint_queries(spark: SparkSession, folder: str) -> DataFrame:

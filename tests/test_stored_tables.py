@@ -3,7 +3,7 @@
 import pytest
 
 from eventlens.plans import bandit, intake, navigation, serving, storage
-from eventlens.sources.models import read_current
+from eventlens.sources.models import read_current, replace_table
 
 from row_compare import rows_equal
 
@@ -24,7 +24,7 @@ def test_intake_writes_its_tables_and_repeats(spark, data_root, tmp_path, job, t
     assert {t: read_current(spark, f"{store}/{t}").count() for t in tables} == counts
 
 
-@pytest.mark.parametrize("job", [storage.retention_sweep, storage.forget_user, serving.recommend_all_users, navigation.train_nav_hints, intake.reject_events])
+@pytest.mark.parametrize("job", [storage.retention_sweep, storage.forget_user, serving.recommend_all_users, navigation.train_nav_hints, intake.reject_events, intake.upsert_model_properties])
 def test_rewritten_tables_hold_what_the_job_returns(spark, data_root, tmp_path, job):
     rows = job(spark, str(data_root / "sf0.001"), store=str(tmp_path)).count()
     below = {navigation.train_nav_hints: "/hints", intake.reject_events: "/quarantine"}.get(job, "")
@@ -56,3 +56,21 @@ def test_owned_items_beyond_the_history_are_not_recommended(spark, data_root, tm
     spark.createDataFrame(log, columns).selectExpr("*", "timestamp'2026-03-01' as creation_time").write.parquet(f"{tmp_path}/ur_events.parquet")
     recs = [r for r in serving.recommend_all_users(spark, str(tmp_path)).collect() if r.user_id == "heavy"]
     assert all(int(r.item_id[1:]) >= 150 for r in recs)
+
+
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_hints_trained_in_two_runs_equal_those_of_one(spark, data_root, tmp_path, interrupted):
+    """The first run sees half of the log; an interrupted one wrote its open trails but no hints."""
+    folder, store = str(data_root / "sf0.01"), f"{tmp_path}/store"
+    log = spark.read.parquet(f"{folder}/nav_events.parquet")
+    half = log.where(f"ingest_seq <= {log.agg({'ingest_seq': 'max'}).first()[0] // 2}")
+    half.write.parquet(f"{tmp_path}/nav_events.parquet")
+    first = navigation.train_nav_hints(spark, str(tmp_path), store=store).collect()
+    open_trails = read_current(spark, f"{store}/open_trails")
+    assert open_trails.count() > 0
+    if interrupted:
+        replace_table(open_trails.selectExpr("* except (last_seq)", "last_seq + 1 as last_seq"), f"{store}/open_trails")
+    whole = navigation.train_nav_hints(spark, folder).collect()
+    assert rows_equal(navigation.train_nav_hints(spark, folder, store=store).collect(), whole)
+    assert not rows_equal(first, whole)
+    assert rows_equal(navigation.train_nav_hints(spark, folder, store=store).collect(), whole)
