@@ -22,7 +22,7 @@ from eventlens.operators import rules as ru
 from eventlens.operators import scoring as sc
 from eventlens.plans.common import REFERENCE_NOW, recommender_indicators, routed_log, stored_events
 from eventlens.session import cut_lineage, work_dir
-from eventlens.settings import DEFAULT_NUM_RESULTS, DEFAULT_POPULARITY_WINDOW, Indicators
+from eventlens.settings import DEFAULT_NUM_RESULTS, DEFAULT_POPULARITY_WINDOW, AnswerSettings, Indicators
 from eventlens.sources.models import read_current, replace_table
 from eventlens.sources.tables import read_table
 
@@ -35,14 +35,20 @@ class Model:
     that match items.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model_root: str | None = None):
-        self.spark, self.folder, self.model_root = spark, folder, model_root
-        self.queries = read_table(spark, folder, "rec_queries")
+    def __init__(self, spark: SparkSession, folder: str, model_root: str | None = None, settings: AnswerSettings = AnswerSettings()):
+        self.spark, self.folder, self.model_root, self.settings = spark, folder, model_root, settings
+        biases = {b: F.coalesce(b, F.lit(getattr(settings, b)).cast("double")) for b in ("user_bias", "item_bias", "item_set_bias")}
+        self.queries = read_table(spark, folder, "rec_queries").withColumns(biases)
 
     @cached_property
     def indicators(self) -> Indicators:
         return recommender_indicators(self.spark, self.folder)
 
+    @property
+    def blacklist_indicators(self) -> tuple[str, ...]:
+        chosen = self.settings.blacklist_indicators
+        return (self.indicators.primary,) if chosen is None else chosen
+
     @cached_property
     def events(self) -> DataFrame:
         return stored_events(self.spark, self.folder, self.indicators)
@@ -77,8 +83,8 @@ class Model:
         return it.folded_item_properties(routed_log(self.spark, self.folder, self.indicators))
 
 
-def load_model(spark: SparkSession, folder: str, model_root: str | None = None) -> Model:
-    return Model(spark, folder, model_root)
+def load_model(spark: SparkSession, folder: str, model_root: str | None = None, settings: AnswerSettings = AnswerSettings()) -> Model:
+    return Model(spark, folder, model_root, settings)
 
 
 def _history(m: Model) -> DataFrame:
@@ -148,7 +154,7 @@ def rule_boost(spark: SparkSession, folder: str) -> DataFrame:
 
 def blacklist(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
-    return ru.blacklist(m.queries, _history(m), m.indicators.primary)
+    return ru.blacklist(m.queries, _history(m), m.blacklist_indicators)
 
 
 def date_filters(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
@@ -157,98 +163,91 @@ def date_filters(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW
 
 
 def _backfill(m: Model, now: datetime) -> DataFrame:
-    """Allowed candidates of every query with score and pop_rank.
+    """Allowed candidates of every query with score and item_rank.
 
     Candidates are model items alive at the query's now (interval join), then
     narrowed by inclusion rules, exclusion rules and the blacklist (semi and
     anti joins). score = clause score + rule boost, 0 when neither matches.
     """
     history = cut_lineage(_history(m))
-    rules = ru.merge_rules(m.queries)
+    rules = ru.merge_rules(m.queries, list(m.settings.rules))
     terms = _model_terms(m)
     cand = ru.date_filter(m.queries, m.folded, m.items, now)
     cand = ru.include_filter(cand, rules, terms)
     cand = cand.join(ru.exclusions(rules, terms), ["query_id", "item_id"], "left_anti")
-    cand = cand.join(ru.blacklist(m.queries, history, m.indicators.primary), ["query_id", "item_id"], "left_anti")
+    cand = cand.join(ru.blacklist(m.queries, history, m.blacklist_indicators), ["query_id", "item_id"], "left_anti")
     scores = sc.term_score(_all_terms(m, history), m.corr, m.n_items)
     boosts = ru.boost_scores(rules, terms, m.n_items)
-    counts = rk.window_counts(m.events.where(F.col("indicator") == m.indicators.primary), now, DEFAULT_POPULARITY_WINDOW)
-    pop = rk.rank_popular(counts).withColumnRenamed("rank", "pop_rank")
     out = cand.join(scores, ["query_id", "item_id"], "left").join(boosts, ["query_id", "item_id"], "left")
-    out = out.join(pop, "item_id", "left")
+    out = out.join(_ranking(m, now), "item_id", "left")
     score = F.coalesce(F.col("score"), F.lit(0.0)) + F.coalesce(F.col("boost_score"), F.lit(0.0))
-    return out.select("query_id", "item_id", score.alias("score"), "pop_rank")
+    return out.select("query_id", "item_id", score.alias("score"), "item_rank")
+
+
+def _ranking(m: Model, now: datetime) -> DataFrame:
+    """(item_id, item_rank) by the ranking that orders items of equal score."""
+    name = m.settings.ranking
+    if name == "random":
+        ranks = rk.rank_random(m.items)
+    elif name in ("popular", "trending", "hot"):
+        counts = rk.window_counts(m.events.where(F.col("indicator") == m.indicators.primary), now, DEFAULT_POPULARITY_WINDOW)
+        ranks = {"popular": rk.rank_popular, "trending": rk.rank_trending, "hot": rk.rank_hot}[name](counts)
+    else:
+        ranks = rk.rank_user_defined(m.folded, name)
+    return ranks.withColumnRenamed("rank", "item_rank")
 
 
 def _page_candidates(m: Model, now: datetime) -> DataFrame:
     """Candidates that can reach a query's page, without listing every alive item.
 
-    Queries with inclusion rules or a date range use the full candidate list
-    (their allowed items come from joins anyway). For the others the allowed
-    items are those alive at the query's instant minus an enumerable set D
-    (exclusions, blacklist, scored items): scored items are checked directly,
-    and zero-score items come from ``top_alive_items`` with a per-query limit of
-    page depth + |D| + the most items with an interval edge on one day, which
-    provably contains the first zero-score items of the page.
+    * Queries with inclusion rules start from the items that pass them.
+    * Queries with a date range only list the items alive at their instant.
+    * For the others the allowed items are those alive minus an enumerable set D
+      (exclusions, blacklist, scored items): scored items are checked directly,
+      and zero-score items come from ``top_alive_items`` with a per-query limit of
+      page depth + |D| + the most items with an interval edge on one day, which
+      provably contains the first zero-score items of the page.
     """
     history = cut_lineage(_history(m))
-    rules = ru.merge_rules(m.queries)
+    rules = ru.merge_rules(m.queries, list(m.settings.rules))
     terms = cut_lineage(_model_terms(m))
-    # Scores and boosts feed both paths and the dropped set: compute them once.
+    # Scores, boosts and banned items feed several paths: compute them once.
     scores = cut_lineage(sc.term_score(_all_terms(m, history), m.corr, m.n_items))
     boosts = cut_lineage(ru.boost_scores(rules, terms, m.n_items))
-    counts = rk.window_counts(m.events.where(F.col("indicator") == m.indicators.primary), now, DEFAULT_POPULARITY_WINDOW)
-    pop = cut_lineage(rk.rank_popular(counts).withColumnRenamed("rank", "pop_rank"))
-    with_inc = rules.where(F.col("bias") < 0).select("query_id")
-    with_range = m.queries.where(F.col("date_range").isNotNull()).select("query_id")
-    full_q = with_inc.unionByName(with_range).distinct()
-    simple = m.queries.join(full_q, "query_id", "left_anti")
-    full = m.queries.join(full_q, "query_id", "left_semi")
-
-    def scored_of(cand: DataFrame) -> DataFrame:
-        out = cand.join(scores, ["query_id", "item_id"], "left").join(boosts, ["query_id", "item_id"], "left").join(pop, "item_id", "left")
-        score = F.coalesce(F.col("score"), F.lit(0.0)) + F.coalesce(F.col("boost_score"), F.lit(0.0))
-        return out.select("query_id", "item_id", score.alias("score"), "pop_rank")
-
-    # Queries with inclusion rules or a date range: full allowed list.
-    cand = ru.date_filter(full, m.folded, m.items, now)
-    cand = ru.include_filter(cand, rules, terms)
-    cand = cand.join(ru.exclusions(rules, terms), ["query_id", "item_id"], "left_anti")
-    cand = cand.join(ru.blacklist(full, history, m.indicators.primary), ["query_id", "item_id"], "left_anti")
-    full_rows = scored_of(cand)
-
-    # Other queries: scored items checked directly, zero-score items from a bounded prefix.
-    dates = ru.item_dates(m.folded, m.items)
-    qt = simple.select("query_id", ru.query_now(simple, now).alias("now"))
-    dropped = (
-        ru.exclusions(rules, terms)
-        .unionByName(ru.blacklist(simple, history, m.indicators.primary))
-        .unionByName(scores.select("query_id", "item_id"))
-        .unionByName(boosts.select("query_id", "item_id"))
-        .join(simple.select("query_id"), "query_id", "left_semi")
-        .distinct()
-    )
-    n_dropped = dropped.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_dropped"))
-    edge = ru.boundary_items_per_day(dates)
-    depth = F.greatest(F.coalesce(F.col("from_index"), F.lit(0)), F.lit(0)) + F.coalesce(F.col("num"), F.lit(DEFAULT_NUM_RESULTS))
-    limits = simple.select("query_id", depth.alias("depth")).join(n_dropped, "query_id", "left")
-    limits = limits.select("query_id", (F.col("depth") + F.coalesce(F.col("n_dropped"), F.lit(0)) + F.lit(edge)).alias("limit"))
-    qt = qt.join(limits, "query_id")
-    ranked = dates.join(pop, "item_id", "left")
-    prefix = ru.top_alive_items(qt, ranked, [F.col("pop_rank").desc_nulls_last(), F.col("item_id")], "limit")
-    zero = prefix.select("query_id", "item_id").join(dropped, ["query_id", "item_id"], "left_anti")
-    scored_ids = scores.select("query_id", "item_id").unionByName(boosts.select("query_id", "item_id")).distinct()
-    scored_ids = scored_ids.join(simple.select("query_id"), "query_id", "left_semi")
-    alive = scored_ids.join(qt.select("query_id", "now"), "query_id").join(dates, "item_id")
-    alive = alive.where((F.col("available") < F.col("now")) & (F.col("now") < F.col("expire"))).select("query_id", "item_id")
-    alive = alive.join(ru.exclusions(rules, terms), ["query_id", "item_id"], "left_anti")
-    alive = alive.join(ru.blacklist(simple, history, m.indicators.primary), ["query_id", "item_id"], "left_anti")
-    simple_rows = scored_of(alive.unionByName(zero))
-    return full_rows.unionByName(simple_rows)
+    banned = cut_lineage(ru.exclusions(rules, terms).unionByName(ru.blacklist(m.queries, history, m.blacklist_indicators)).distinct())
+    ranking = cut_lineage(_ranking(m, now))
+    dates = cut_lineage(ru.item_dates(m.folded, m.items))
+    times = m.queries.select("query_id", ru.query_now(m.queries, now).alias("now"))
+
+    ruled = rules.where(F.col("bias") < 0).select("query_id").distinct()
+    free = m.queries.join(ruled, "query_id", "left_anti")
+    ranged, simple = free.where(F.col("date_range").isNotNull()), free.where(F.col("date_range").isNull())
+
+    included = ru.alive_among(ru.inclusions(rules, terms), times, dates)
+    listed = ru.alive_items(times.join(ranged, "query_id", "left_semi"), dates)
+    matched = scores.select("query_id", "item_id").unionByName(boosts.select("query_id", "item_id")).distinct()
+    matched = matched.join(simple, "query_id", "left_semi")
+    cand = ru.in_date_range(included.unionByName(listed), m.queries, m.folded).unionByName(ru.alive_among(matched, times, dates))
+
+    if m.settings.backfill:
+        dropped = matched.unionByName(banned.join(simple, "query_id", "left_semi")).distinct()
+        n_dropped = dropped.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_dropped"))
+        depth = F.greatest(F.coalesce("from_index", F.lit(0)), F.lit(0)) + F.coalesce("num", F.lit(DEFAULT_NUM_RESULTS))
+        limit = depth + F.coalesce("n_dropped", F.lit(0)) + F.lit(ru.boundary_items_per_day(dates))
+        limits = simple.join(n_dropped, "query_id", "left").select("query_id", limit.alias("limit"))
+        order = [F.col("item_rank").desc_nulls_last(), F.col("item_id")]
+        prefix = ru.top_alive_items(times.join(limits, "query_id"), dates.join(ranking, "item_id", "left"), order, "limit")
+        cand = cand.unionByName(prefix.select("query_id", "item_id").join(matched, ["query_id", "item_id"], "left_anti"))
+
+    cand = cand.join(banned, ["query_id", "item_id"], "left_anti")
+    out = cand.join(scores, ["query_id", "item_id"], "left").join(boosts, ["query_id", "item_id"], "left").join(ranking, "item_id", "left")
+    score = F.coalesce(F.col("score"), F.lit(0.0)) + F.coalesce(F.col("boost_score"), F.lit(0.0))
+    out = out.select("query_id", "item_id", score.alias("score"), "item_rank")
+    return out if m.settings.backfill else out.where(F.col("score") > 0)
 
 
 def backfill(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
-    return _backfill(load_model(spark, folder), now)
+    return _backfill(load_model(spark, folder), now).withColumnRenamed("item_rank", "pop_rank")
 
 
 def _page(m: Model, cands: DataFrame) -> DataFrame:
@@ -258,9 +257,9 @@ def _page(m: Model, cands: DataFrame) -> DataFrame:
     partition before the shuffle; the exact per-query cut follows.
     """
     # Scores are sums of logarithms; ordering on 9 decimals makes equal scores
-    # tie (and fall back to popularity, then id) whatever the summation order.
+    # tie (and fall back to the ranking, then id) whatever the summation order.
     order = Window.partitionBy("query_id").orderBy(
-        F.round("score", 9).desc(), F.col("pop_rank").desc_nulls_last(), F.col("item_id")
+        F.round("score", 9).desc(), F.col("item_rank").desc_nulls_last(), F.col("item_id")
     )
     q = m.queries.select(
         "query_id",
@@ -270,7 +269,7 @@ def _page(m: Model, cands: DataFrame) -> DataFrame:
     deepest = q.agg(F.max(F.col("skip") + F.col("take"))).first()[0] or 0
     ranked = cands.withColumn("position", F.row_number().over(order)).where(F.col("position") <= F.lit(int(deepest)))
     paged = ranked.join(q, "query_id").where((F.col("position") > F.col("skip")) & (F.col("position") <= F.col("skip") + F.col("take")))
-    return paged.select("query_id", "item_id", "score", F.col("position").cast("int"), "pop_rank")
+    return paged.select("query_id", "item_id", "score", F.col("position").cast("int"), "item_rank")
 
 
 def rank_page(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
@@ -281,7 +280,7 @@ def rank_page(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -
 def _with_ranks(m: Model, page: DataFrame, now: datetime) -> DataFrame:
     counts = rk.window_counts(m.events.where(F.col("indicator") == m.indicators.primary), now, DEFAULT_POPULARITY_WINDOW)
     ranks = rk.merge_ranks(m.items, counts)
-    return page.drop("pop_rank").join(ranks, "item_id", "left")
+    return page.join(ranks, "item_id", "left")
 
 
 def with_ranks(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
@@ -290,9 +289,11 @@ def with_ranks(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW)
     return _with_ranks(m, page, now).select("query_id", "item_id", "pop_rank", "trend_rank", "hot_rank")
 
 
-def recommend_batch(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW, model_root: str | None = None) -> DataFrame:
+def recommend_batch(
+    spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW, model_root: str | None = None, settings: AnswerSettings = AnswerSettings()
+) -> DataFrame:
     """Full answer of every query: one page of (item, score, position) with rank values."""
-    m = load_model(spark, folder, model_root)
+    m = load_model(spark, folder, model_root, settings)
     page = _page(m, _page_candidates(m, now))
     out = _with_ranks(m, page, now)
     return out.select("query_id", "position", "item_id", "score", "pop_rank", "trend_rank", "hot_rank")

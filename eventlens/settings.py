@@ -85,6 +85,26 @@ class Indicators:
         return F.create_map(*pairs)
 
 
+@dataclass(frozen=True)
+class AnswerSettings:
+    """What holds for every recommendation query that doesn't say otherwise.
+
+    ``rules`` are {"name", "values", "bias"} entries, each replaced by a query's
+    rules of that name. ``ranking`` orders items of equal score: "popular",
+    "trending", "hot", "random", or the name of a numeric item property.
+    A user's history on the ``blacklist_indicators`` is not recommended (None:
+    the primary indicator). Without ``backfill`` only matching items are returned.
+    """
+
+    rules: tuple[dict, ...] = ()
+    user_bias: float | None = None
+    item_bias: float | None = None
+    item_set_bias: float | None = None
+    ranking: str = "popular"
+    blacklist_indicators: tuple[str, ...] | None = None
+    backfill: bool = True
+
+
 def load_indicators(settings: DataFrame, engine: str) -> Indicators:
     """Read the indicators of one engine from an indicator settings table.
 

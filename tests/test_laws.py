@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from eventlens.plans import bandit, serving, training
+from eventlens.session import cut_lineage
 
 
 def test_downsample_keeps_min_of_count_and_cap(spark, data_root):
@@ -43,13 +44,16 @@ def test_cost_models_beat_the_baseline(spark, data_root):
 
 
 def test_pages_concatenate_to_the_full_order(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    m = serving.load_model(spark, folder)
-    full = serving._backfill(m, serving.REFERENCE_NOW)
-    page = serving._page(m, full)
-    q = m.queries.select("query_id", F.greatest(F.coalesce("from_index", F.lit(0)), F.lit(0)).alias("skip"))
-    got = page.join(q, "query_id").where(F.col("position") <= F.col("skip"))
-    assert got.count() == 0
+    m = serving.load_model(spark, str(data_root / "sf0.001"))
+    full = cut_lineage(serving._backfill(m, serving.REFERENCE_NOW))
+    queries = m.queries
+
+    def page(start, size):
+        m.queries = queries.withColumns({"from_index": F.lit(start), "num": F.lit(size)})
+        return {(r.query_id, r.position): r.item_id for r in serving._page(m, full).collect()}
+
+    first, second, both = page(0, 3), page(3, 4), page(0, 7)
+    assert first and second and not first.keys() & second.keys() and first | second == both
 
 
 def test_bounded_pages_equal_pages_of_all_candidates(spark, data_root):

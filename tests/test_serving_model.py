@@ -3,6 +3,7 @@
 from eventlens.operators.cco import cooccurrence_counts
 from eventlens.operators.journeys import with_next_conversion
 from eventlens.plans import navigation, serving, training
+from eventlens.settings import AnswerSettings
 from eventlens.sources.models import publish_model
 
 from row_compare import rows_equal
@@ -47,3 +48,35 @@ def test_journey_answers_end_with_pages_that_match_nothing(spark, data_root):
         by_query.setdefault(r.query_id, []).append(r.score)
     assert {q: len(s) for q, s in by_query.items()} == {q: n for q, n in wanted.items() if n > 0}
     assert all(s == sorted(s, reverse=True) for s in by_query.values()) and any(s[-1] == 0 for s in by_query.values())
+
+
+def test_engine_settings_reach_the_answers(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.01")
+    publish_model(training.model_rows(spark, folder), str(tmp_path))
+
+    def answer(**settings):
+        rows = serving.recommend_batch(spark, folder, model_root=str(tmp_path), settings=AnswerSettings(**settings)).collect()
+        return {(r.query_id, r.item_id): r for r in rows}
+
+    default = answer()
+    queries = {q.query_id: q for q in spark.read.parquet(f"{folder}/rec_queries.parquet").collect()}
+    matched = answer(backfill=False)
+    assert matched and matched == {k: r for k, r in default.items() if r.score > 0}
+
+    rule = {"name": "inStock", "values": ["true"]}
+    included = answer(rules=(rule | {"bias": -1},), ranking="price")
+    changed = answer(rules=(rule | {"bias": 0},), user_bias=2.0, blacklist_indicators=("view",), backfill=False)
+    unruled = {q for q, row in queries.items() if not row.rules}
+    assert {q for q, _ in included} & unruled and not {k for k in included if k[0] in unruled} & set(changed)
+
+    prices = {r.item_id: r["rank"] for r in training.rank_user_defined(spark, folder, "price").collect()}
+    by_price = sorted(included.values(), key=lambda r: (r.query_id, r.position))
+    ties = [(a, b) for a, b in zip(by_price, by_price[1:]) if a.query_id == b.query_id and a.score == b.score == 0]
+    assert ties and all(prices.get(a.item_id, -1) >= prices.get(b.item_id, -1) for a, b in ties)
+
+    viewed = {(r.query_id, r.target_id) for r in serving.user_history(spark, folder).where("indicator = 'view'").collect()}
+    assert viewed & set(matched) and not viewed & set(changed)
+
+    only_user = {q for q in unruled if queries[q].item_id is None and not queries[q].item_set and queries[q].user_bias is None}
+    same = {k for k in set(matched) & set(changed) if k[0] in only_user}
+    assert same and all(abs(changed[k].score - 2 * matched[k].score) < 1e-9 for k in same)
