@@ -7,9 +7,10 @@ Seed and extend, without comparing pairs of documents:
   repeat always meets its earlier copy under an anchor. Consecutive windows
   with one anchor are one row, with a hash of all the words they span.
 * Extension: a span whose words are equal to an earlier document's is repeated
-  as a whole. Where the words around an anchor differ between documents, one
-  copy of each variant is compared window by window, which finds how far the
-  match reaches both ways.
+  as a whole. Where the words around an anchor differ between documents, each
+  variant is compared window by window in the first document that has it, at
+  every place where it stands there. This finds how far the match reaches both
+  ways.
 * Overlapping repeated windows join to maximal repeats, which are cut out.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.tables import stored
-from eventlens.llm.text_arrays import Words, sequence_hash, sequence_sums, text_blocks, words
+from eventlens.llm.text_arrays import Words, mix, sequence_hash, sequence_sums, text_blocks, words
 
 WINDOW_WORDS, SEED_WORDS = 50, 10
 
@@ -97,7 +98,7 @@ def _lists(column: pa.Array, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray
 
 def _windows_of(window: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(doc_id, text, open: numbers of spans) to the hash of every window in those spans."""
+        """(doc_id, text, open: numbers of spans) to the hash of every window in those spans and in the row's spans with equal words."""
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first_row, offsets, data in text_blocks(batch.column(1)):
@@ -105,6 +106,8 @@ def _windows_of(window: int, seed: int):
                 s = spans(found, window, seed)
                 heads = np.searchsorted(s.row, np.arange(len(offsets)))
                 chosen = np.concatenate([np.zeros(0, np.int64)] + [heads[i - first_row] + numbers for i, numbers in _lists(batch.column(2), np.arange(first_row, first_row + len(offsets) - 1))])
+                in_row = s.content ^ mix(s.row.astype(np.uint64))
+                chosen = np.flatnonzero(np.isin(in_row, in_row[chosen]))
                 counts = s.end[chosen] - s.begin[chosen] + 1
                 row = np.repeat(s.row[chosen], counts)
                 at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(s.begin[chosen], counts)

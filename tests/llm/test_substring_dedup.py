@@ -39,5 +39,17 @@ def test_equals_window_by_window_removal(spark):
     assert all(r.text == texts[i] for i, r in got.items() if not r.n_removed)
 
 
+def test_passage_repeated_with_equal_surroundings(spark):
+    random.seed(3)
+    texts, new = {}, lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
+    for i in range(0, 60, 2):
+        shared, before, after = new(20), new(15), new(15)
+        texts[i] = " ".join([*new(15), *shared, *new(15)])
+        texts[i + 1] = " ".join([*before, *shared, *after] * 3)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: WORD.findall(r.text) for r in remove_repeats(docs, window_words=12, seed_words=4).collect()}
+    assert got == plain(texts, 12)
+
+
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
