@@ -5,8 +5,11 @@
    summed up over Spark tasks, gives a latent space in which reworded passages
    stay close.
 3. Every window of every document is projected into it; windows with a high
-   cosine to an item's passage are candidates.
-4. A candidate counts if the longest common subsequence of words covers most of
+   cosine to an item's passage are candidates. Short passages also meet shorter
+   windows, in which the words around a copy weigh less.
+4. Places that share a few consecutive words with an item are candidates too, so
+   exact copies are found whatever the latent space keeps of them.
+5. A candidate counts if the longest common subsequence of words covers most of
    the item, or a fair part of it together with the item's answer (the last line
    of an item with several lines).
 """
@@ -22,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text_arrays import WHITE_SPACE, byte_set, text_blocks, words
+from eventlens.llm.text_arrays import WHITE_SPACE, Words, byte_set, sequence_hash, sequence_sums, text_blocks, words
 
 SEPARATORS = byte_set(WHITE_SPACE + string.punctuation.encode())
-VOCABULARY_BITS, DIMENSIONS = 16, 64
-STEP_WORDS, WINDOW_STEPS = 8, 3
+VOCABULARY_BITS, DIMENSIONS, MOST_DIMENSIONS = 16, 64, 256
+STEP_WORDS, WINDOW_STEPS, RUN_WORDS = 8, 3, 5
 #: Least cosine in the latent space, share of a passage's words in the window, and share of an item's words in order.
 MIN_COSINE, MIN_SHARED, MIN_OVERLAP, MIN_OVERLAP_WITH_ANSWER = 0.7, 0.4, 0.6, 0.5
 ITEMS_AT_ONCE = 20_000
@@ -72,6 +75,11 @@ def _passages(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
                 yield first_row + i, at, found.hashes[a + at : min(b, a + at + STEP_WORDS * WINDOW_STEPS)]
 
 
+def dimensions_for(items: int) -> int:
+    """More items need a larger latent space to stay apart; its size is bounded, as every task holds it."""
+    return int(np.clip(2 * np.sqrt(items), DIMENSIONS, MOST_DIMENSIONS))
+
+
 def latent_basis(texts: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS, passes: int = 2) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF passages of ``texts``: hashed words x dimensions.
 
@@ -131,7 +139,7 @@ class Item:
 
 @dataclass
 class Index:
-    """Items and their passages in the latent space."""
+    """Items, their passages in the latent space, and their runs of ``RUN_WORDS`` words sorted by hash."""
 
     items: list[Item]
     item_of: np.ndarray
@@ -140,6 +148,9 @@ class Index:
     passage_words: np.ndarray
     passage_lengths: np.ndarray
     word_vectors: np.ndarray
+    runs: np.ndarray
+    run_items: np.ndarray
+    run_starts: np.ndarray
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -151,6 +162,13 @@ def _hashes(text: str) -> list[int]:
     return words(np.array([0, len(data)]), data, SEPARATORS, fold_case=True).hashes.tolist()
 
 
+def _runs(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and first word of each run of ``RUN_WORDS`` words."""
+    rows = found.rows
+    at = np.flatnonzero(np.arange(len(rows)) + RUN_WORDS <= found.first[rows + 1])
+    return sequence_hash(sequence_sums(found.hashes), at, at + RUN_WORDS), rows[at], at
+
+
 def build_index(benchmark: pa.Table, word_vectors: np.ndarray) -> Index:
     items = []
     for item_id, text in zip(benchmark.column("item_id").to_pylist(), benchmark.column("text").to_pylist()):
@@ -166,14 +184,39 @@ def build_index(benchmark: pa.Table, word_vectors: np.ndarray) -> Index:
         in_passage[i, : len(h)] = _buckets(h)
     no_word = np.zeros((1, word_vectors.shape[1]), np.float32)
     rows, starts = (np.array([f[k] for f in found], np.int64) for k in (0, 1))
-    return Index(items, rows, starts, _unit(vectors), in_passage, (in_passage >= 0).sum(1), np.concatenate([word_vectors, no_word]))
+    runs = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for first_row, offsets, data in text_blocks(benchmark.column("text").combine_chunks()):
+        block = words(offsets, data, SEPARATORS, fold_case=True)
+        hashes, row, at = _runs(block)
+        runs.append((hashes, first_row + row, at - block.first[row]))
+    hashes, run_items, run_starts = (np.concatenate(x) for x in zip(*runs))
+    order = np.argsort(hashes)
+    return Index(items, rows, starts, _unit(vectors), in_passage, (in_passage >= 0).sum(1), np.concatenate([word_vectors, no_word]), hashes[order], run_items[order], run_starts[order])
+
 
+def _candidates(windows: np.ndarray, index: Index, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of ``steps`` steps and passages with a high cosine, compared in slices of bounded size.
 
-def _candidates(windows: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and passages with a high cosine, compared in slices of bounded size."""
-    step = max(1, (1 << 22) // max(1, len(index.vectors)))
-    found = [np.nonzero(windows[at : at + step] @ index.vectors.T >= MIN_COSINE) for at in range(0, len(windows), step)]
-    return np.concatenate([w + i * step for i, (w, _) in enumerate(found)]), np.concatenate([p for _, p in found])
+    The longest windows meet all passages, shorter ones those of at most their own length.
+    """
+    passages = np.flatnonzero(index.passage_lengths <= steps * STEP_WORDS)
+    if not len(passages):
+        return passages, passages
+    vectors, windows = index.vectors[passages].T, _unit(windows)
+    step = max(1, (1 << 22) // len(passages))
+    found = [np.nonzero(windows[at : at + step] @ vectors >= MIN_COSINE) for at in range(0, len(windows), step)]
+    return np.concatenate([w + i * step for i, (w, _) in enumerate(found)]), passages[np.concatenate([p for _, p in found])]
+
+
+def _shared_runs(found: Words, index: Index) -> np.ndarray:
+    """Distinct (row, item, word where the item would start) of all runs of words that an item has too."""
+    hashes, row, at = _runs(found)
+    low = np.searchsorted(index.runs, hashes)
+    some = np.flatnonzero(index.runs[np.minimum(low, len(index.runs) - 1)] == hashes) if len(index.runs) else low[:0]
+    low, row, at = low[some], row[some], at[some]
+    counts = np.searchsorted(index.runs, hashes[some], "right") - low
+    run = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
+    return np.unique(np.stack([np.repeat(row, counts), index.run_items[run], np.repeat(at, counts) - index.run_starts[run]], axis=1), axis=0)
 
 
 def _leaks_in(index: Index, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -192,10 +235,12 @@ def _leaks_in(index: Index, offsets: np.ndarray, data: np.ndarray) -> Iterator[t
     for k in range(STEP_WORDS):
         sums += index.word_vectors[buckets[np.where(begin + k < end, begin + k, -1)]]
     windows = sums.copy()
+    close = [_candidates(windows, index, 1)]
     for k in range(1, WINDOW_STEPS):
         same = row[k:] == row[:-k]
         windows[:-k][same] += sums[k:][same]
-    window, passage = _candidates(_unit(windows), index)
+        close.append(_candidates(windows, index, k + 1))
+    window, passage = (np.concatenate(x) for x in zip(*close))
     at = begin[window][:, None] + np.arange(STEP_WORDS * WINDOW_STEPS)
     inside = buckets[np.where(at < end[window][:, None], at, -1)].astype(np.int32)
     shared = np.zeros(len(window), np.int64)
@@ -203,16 +248,16 @@ def _leaks_in(index: Index, offsets: np.ndarray, data: np.ndarray) -> Iterator[t
         shared += (inside == index.passage_words[passage, k][:, None]).any(1)
     likely = shared >= MIN_SHARED * index.passage_lengths[passage]
     window, passage = window[likely], passage[likely]
+    similar = np.stack([row[window], index.item_of[passage], begin[window] - index.starts[passage]], axis=1)
     done = set()
-    for w, p in zip(window.tolist(), passage.tolist()):
-        item, r = index.items[index.item_of[p]], int(row[w])
-        if (r, index.item_of[p]) in done:
+    for r, i, start in np.concatenate([_shared_runs(found, index), similar]).tolist():
+        if (r, i) in done:
             continue
-        start = int(begin[w] - index.starts[p])
+        item = index.items[i]
         region = found.hashes[max(int(found.first[r]), start - STEP_WORDS) : min(int(found.first[r + 1]), start + item.length + STEP_WORDS)].tolist()
         overlap = item.overlap(region)
         if overlap >= MIN_OVERLAP or overlap >= MIN_OVERLAP_WITH_ANSWER and item.answered(region):
-            done.add((r, index.item_of[p]))
+            done.add((r, i))
             yield r, item.item_id, overlap
 
 
@@ -221,18 +266,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS
 
     Case and ASCII punctuation don't matter. Texts or items that are null,
     empty or without words match nothing; an empty benchmark gives no rows.
-    Repeated items are found each. All documents are searched for
+    Repeated items are found each. Exact copies of items with ``RUN_WORDS`` words
+    or more are all found; shorter items only where few other words stand around
+    them. All documents are searched for
     ``items_at_once`` items at a time, which bounds what each task holds.
     Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     benchmark = benchmark.select("item_id", "text").where("text is not null")
-    blocks = -(-benchmark.count() // items_at_once)
+    n_items = benchmark.count()
+    blocks = -(-n_items // items_at_once)
     result = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
     if not blocks:
         return result
     weights = word_weights(docs)
-    basis = latent_basis(benchmark.select("text"), weights)
+    basis = latent_basis(benchmark.select("text"), weights, dimensions_for(n_items))
     word_vectors = (basis * weights[:, None]).astype(np.float32)
     for block in range(blocks):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()

@@ -21,6 +21,22 @@ def test_exact_and_reworded_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(*tables, items_at_once=3).collect()} == leaked
 
 
+def test_exact_copies_of_short_items_in_a_large_benchmark(spark):
+    random.seed(6)
+    vocabulary = [f"{a}{b}{c}{d}" for a in "bdfgklm" for b in "aeiou" for c in ("n", "rt", "s", "x") for d in ("", "a", "el", "o")]
+    text = lambda n: random.choices(vocabulary, k=n)
+    lengths = (5, 8, 10, 14, 18, 23, 40)
+    items = [text(lengths[i % len(lengths)]) for i in range(3000)]
+    docs = []
+    for i in range(350):
+        around, at = text(150), random.randrange(150)
+        docs.append((i, " ".join([*around[:at], *items[i], *around[at:]])))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    missed = [len(items[i]) for i in range(350) if (i, i) not in found]
+    assert not missed
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert find_leaks(docs, items).collect() == []
