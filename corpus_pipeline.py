@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import bpe, decontamination, simhash_dedup, substring_dedup, toxicity
 from eventlens.llm.queries import tokenizer_path
-from eventlens.llm.tables import read, stored
+from eventlens.llm.tables import read, stored, with_row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,17 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates."""
-    first = simhash_dedup.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near-duplicates: that with the smallest doc_id, or any if none has one."""
+    keyed = with_row_key(docs)
+    found = simhash_dedup.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of earlier documents; a document of which nothing is left goes."""
     cut = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    rest = docs.drop("text").join(cut.select("doc_id", "text", "n_removed"), "doc_id")
     n_chars = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
-    return rest.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
+    return cut.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

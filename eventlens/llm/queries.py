@@ -34,7 +34,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has: word counts and a digest of the kept words."""
-    cut = substring_dedup.remove_repeats(read(spark, folder, "documents"))
+    cut = substring_dedup.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 

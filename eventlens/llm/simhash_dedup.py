@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.grouping import dealt_groups, whole_groups
@@ -54,14 +55,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint long) of each whole text; the long holds the 64 bits."""
+    """(doc_id, fingerprint long) of each whole text; the long holds the 64 bits. doc_id may have any type."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t or b"", shingle_words) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select("doc_id", "text").mapInArrow(run, StructType([docs.schema["doc_id"]]).add("fingerprint", LongType()))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -146,12 +147,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """(doc_id, fingerprint long, component_id) of each document.
 
     Documents link if their fingerprints differ in ``max_bits`` or fewer bits;
-    component_id is the smallest doc_id reachable by links. Texts that are
+    component_id is the smallest doc_id reachable by links, or null if no
+    document there has one; doc_id may have any type that sorts. Texts that are
     null, empty or blank have fingerprint 0 and link like any other. Repeated
     rows stay repeated; no rows give no rows. Other columns are ignored.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    codes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    codes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fingerprint"))
     components = connected_components(close_links(codes, max_bits))
-    of_code = codes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    codes = codes.join(components, "node", "left").select("fingerprint", "first", F.coalesce("component", "node").alias("component"))
+    of_code = codes.join(codes.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("fingerprint", "component_id")
     return marked.join(of_code, "fingerprint").select("doc_id", "fingerprint", "component_id")

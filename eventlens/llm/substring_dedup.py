@@ -23,8 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from eventlens.llm.tables import stored
+from eventlens.llm.tables import stored, with_row_key
 from eventlens.llm.text_arrays import Words, mix, sequence_hash, sequence_sums, text_blocks, words
 
 WINDOW_WORDS, SEED_WORDS = 50, 10
@@ -81,11 +82,10 @@ def _long(values: np.ndarray) -> pa.Array:
 def _spans_of(window: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
             for first_row, offsets, data in text_blocks(batch.column(1)):
                 s = spans(words(offsets, data), window, seed)
                 if len(s.row):
-                    yield pa.record_batch([_long(s.anchor), _long(s.content), pa.array(ids[first_row + s.row]), pa.array(s.number.astype(np.int32))], ["anchor", "content", "doc_id", "span"])
+                    yield pa.record_batch([_long(s.anchor), _long(s.content), batch.column(0).take(pa.array(first_row + s.row)), pa.array(s.number.astype(np.int32))], ["anchor", "content", "row_key", "span"])
 
     return run
 
@@ -98,9 +98,8 @@ def _lists(column: pa.Array, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray
 
 def _windows_of(window: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(doc_id, text, open: numbers of spans) to the hash of every window in those spans and in the row's spans with equal words."""
+        """(row_key, text, open: numbers of spans) to the hash of every window in those spans and in the row's spans with equal words."""
         for batch in batches:
-            ids = batch.column(0).to_numpy()
             for first_row, offsets, data in text_blocks(batch.column(1)):
                 found = words(offsets, data)
                 s = spans(found, window, seed)
@@ -111,14 +110,14 @@ def _windows_of(window: int, seed: int):
                 counts = s.end[chosen] - s.begin[chosen] + 1
                 row = np.repeat(s.row[chosen], counts)
                 at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(s.begin[chosen], counts)
-                yield pa.record_batch([_long(sequence_hash(s.sums, at, at + window)), pa.array(ids[first_row + row]), pa.array((at - found.first[row]).astype(np.int32))], ["content", "doc_id", "position"])
+                yield pa.record_batch([_long(sequence_hash(s.sums, at, at + window)), batch.column(0).take(pa.array(first_row + row)), pa.array((at - found.first[row]).astype(np.int32))], ["content", "row_key", "position"])
 
     return run
 
 
 def _cut(window: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(doc_id, text, repeated spans, repeated windows) to the text without the words they cover."""
+        """(other columns, text, repeated spans, repeated windows) to the text without the words they cover."""
         for batch in batches:
             for first_row, offsets, data in text_blocks(batch.column(1)):
                 found = words(offsets, data)
@@ -148,30 +147,39 @@ def _cut(window: int, seed: int):
                 text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(kept_offsets.astype(np.int64)), pa.py_buffer(data[keep])])
                 valid = batch.column(1).slice(first_row, len(rows)).is_valid()
                 text = pa.compute.if_else(valid, text.cast(pa.large_string()).cast(pa.string()), pa.scalar(None, pa.string()))
-                yield pa.record_batch([batch.column(0).slice(first_row, len(rows)), text, pa.array(n_words), pa.array(n_removed)], ["doc_id", "text", "n_words", "n_removed"])
+                yield pa.record_batch([batch.column(0).slice(first_row, len(rows)), text, pa.array(n_words), pa.array(n_removed)], ["others", "text", "n_words", "n_removed"])
 
     return run
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
-    """(doc_id, text, n_words, n_removed): texts without passages that a document with a smaller doc_id has.
+    """``docs`` with n_words and n_removed, and texts without passages that an earlier document has.
 
     A word goes if it lies in ``window_words`` consecutive words that also
     occur in a document with a smaller doc_id; all windows are judged on the
-    input. Words are runs of characters other than ASCII white space. A null
-    text stays null and has no words; texts shorter than a window stay as they
-    are; repeats within one document stay. doc_id must be unique. No rows give
-    no rows. Other columns are ignored.
+    input. Rows without a doc_id come after all others, and of rows that share
+    one any may be the earlier. Words are runs of characters other than ASCII
+    white space. A null text stays null and has no words; texts shorter than a
+    window stay as they are; repeats within one document stay. No rows give no
+    rows. Other columns are kept.
     """
-    texts = docs.select("doc_id", "text")
-    found = stored(texts.mapInArrow(_spans_of(window_words, seed_words), "anchor long, content long, doc_id long, span int"), "spans")
-    variants = found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "span")).alias("first"))
+    keyed = with_row_key(docs)
+    texts = keyed.select("row_key", "text")
+    key = texts.schema["row_key"]
+    span_type = StructType().add("anchor", LongType()).add("content", LongType()).add(key).add("span", IntegerType())
+    found = stored(texts.mapInArrow(_spans_of(window_words, seed_words), span_type), "spans")
+    variants = found.groupBy("anchor", "content").agg(F.min(F.struct("row_key", "span")).alias("first"))
     variants = stored(variants, "variants")
-    repeated = found.join(variants, ["anchor", "content"]).where(F.col("doc_id") > F.col("first.doc_id")).select("doc_id", "span", F.lit(None).cast("int").alias("position"))
+    repeated = found.join(variants, ["anchor", "content"]).where(F.col("row_key") > F.col("first.row_key")).select("row_key", "span", F.lit(None).cast("int").alias("position"))
     several = variants.groupBy("anchor").count().where("count > 1").select("anchor")
-    open_spans = variants.join(several, "anchor", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.span").alias("open"))
-    windows = stored(texts.join(open_spans, "doc_id").select("doc_id", "text", "open").mapInArrow(_windows_of(window_words, seed_words), "content long, doc_id long, position int"), "windows")
-    earliest = windows.groupBy("content").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    partly = windows.join(earliest, "content").where("doc_id > earliest").select("doc_id", F.lit(None).cast("int").alias("span"), "position")
-    marks = repeated.union(partly).groupBy("doc_id").agg(F.collect_list("span").alias("spans"), F.collect_list("position").alias("positions"))
-    return texts.join(marks, "doc_id", "left").select("doc_id", "text", "spans", "positions").mapInArrow(_cut(window_words, seed_words), "doc_id long, text string, n_words long, n_removed long")
+    open_spans = variants.join(several, "anchor", "left_semi").groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list("first.span").alias("open"))
+    window_type = StructType().add("content", LongType()).add(key).add("position", IntegerType())
+    windows = stored(texts.join(open_spans, "row_key").select("row_key", "text", "open").mapInArrow(_windows_of(window_words, seed_words), window_type), "windows")
+    earliest = windows.groupBy("content").agg(F.min("row_key").alias("earliest"), F.max("row_key").alias("latest")).where("earliest < latest")
+    partly = windows.join(earliest, "content").where("row_key > earliest").select("row_key", F.lit(None).cast("int").alias("span"), "position")
+    marks = repeated.union(partly).groupBy("row_key").agg(F.collect_list("span").alias("spans"), F.collect_list("position").alias("positions"))
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_words", "n_removed"))).alias("others")
+    marked = keyed.select("row_key", others, "text").join(marks, "row_key", "left").select("others", "text", "spans", "positions")
+    cut_type = StructType([marked.schema["others"]]).add("text", StringType()).add("n_words", LongType()).add("n_removed", LongType())
+    columns = [c if c == "text" else f"others.{c}" for c in docs.columns if c not in ("n_words", "n_removed")]
+    return marked.mapInArrow(_cut(window_words, seed_words), cut_type).select(*columns, "n_words", "n_removed")

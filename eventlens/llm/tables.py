@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.session import work_dir
 
@@ -21,3 +22,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column row_key that differs for every row and sorts like doc_id.
+
+    It is the doc_id itself if every row has one of its own. Otherwise it is a
+    struct of doc_id and a number: rows that share a doc_id follow each other in
+    any order, and rows without one come last.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared_id"))
+    shared = stored(shared, "shared_ids")
+    if shared.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    is_shared = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    last = F.lit(2**63 - 1)
+    numbered = docs.join(shared, is_shared, "left_semi").withColumn("row_key", F.struct(F.coalesce("doc_id", last).alias("id"), (F.monotonically_increasing_id() + 1).alias("copy")))
+    single = docs.join(shared, is_shared, "left_anti").withColumn("row_key", F.struct(F.col("doc_id").cast("long").alias("id"), F.lit(0).cast("long").alias("copy")))
+    return single.union(stored(numbered, "numbered_rows"))
