@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from eventlens.llm.text_arrays import WHITE_SPACE, Words, byte_set, sequence_hash, sequence_sums, text_blocks, words
 
@@ -270,13 +271,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS
     or more are all found; shorter items only where few other words stand around
     them. All documents are searched for
     ``items_at_once`` items at a time, which bounds what each task holds.
-    Other columns are ignored.
+    doc_id may be null and of any type. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     benchmark = benchmark.select("item_id", "text").where("text is not null")
     n_items = benchmark.count()
     blocks = -(-n_items // items_at_once)
-    result = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
+    result = docs.sparkSession.createDataFrame([], StructType([docs.schema["doc_id"]]).add("item_id", LongType()).add("overlap", DoubleType()))
     if not blocks:
         return result
     weights = word_weights(docs)
@@ -288,10 +289,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = batch.column(0).to_numpy()
-                leaks = [(ids[first_row + r], item, overlap) for first_row, offsets, data in text_blocks(batch.column(1), 1 << 19) for r, item, overlap in _leaks_in(shared.value, offsets, data)]
-                columns = zip(*leaks) if leaks else ((), (), ())
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["doc_id", "item_id", "overlap"])
+                leaks = [(first_row + r, item, overlap) for first_row, offsets, data in text_blocks(batch.column(1), 1 << 19) for r, item, overlap in _leaks_in(shared.value, offsets, data)]
+                rows, items, overlaps = zip(*leaks) if leaks else ((), (), ())
+                yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(overlaps, pa.float64())], ["doc_id", "item_id", "overlap"])
 
         found = docs.select("doc_id", "text").mapInArrow(run, result.schema)
         result = found if blocks == 1 else result.union(found)

@@ -37,6 +37,12 @@ def test_exact_copies_of_short_items_in_a_large_benchmark(spark):
     assert not missed
 
 
+def test_documents_without_doc_id(spark):
+    docs = spark.createDataFrame([(None, "one two three four five six"), (1, "seven")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "one two three four five six")], "item_id long, text string")
+    assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(None, 5, 1.0)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert find_leaks(docs, items).collect() == []

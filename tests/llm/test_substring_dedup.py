@@ -51,5 +51,12 @@ def test_passage_repeated_with_equal_surroundings(spark):
     assert got == plain(texts, 12)
 
 
+def test_rows_without_doc_id_come_last(spark):
+    shared, own = (" ".join(f"{name}{i}" for i in range(20)) for name in "ab")
+    docs = spark.createDataFrame([(None, f"{shared} x"), (None, f"{own} y"), (None, f"{own} y"), (7, shared)], "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.text.strip()) for r in remove_repeats(docs, window_words=12, seed_words=4).collect())
+    assert got == [("7", shared), ("None", ""), ("None", f"{own} y"), ("None", "x")]
+
+
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
