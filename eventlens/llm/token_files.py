@@ -80,7 +80,7 @@ def count_tokens(files: DataFrame, separator: int, block_tokens: int = BLOCK_TOK
     stitched = found.select(
         "file",
         "ends",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(-1)).alias("last_end"),
+        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1)).alias("last_end"),
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
     )
     begins = F.concat(F.array("last_end"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0))))
