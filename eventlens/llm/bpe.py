@@ -5,7 +5,7 @@ signs); within each piece the neighbouring pair of lowest rank merges first,
 the leftmost of equal ones. A segment tree over the pairs' ranks holds that
 pair at its root; a merge changes three leaves and the nodes above them. Many
 pieces of similar length are merged side by side as rows of one array, and each
-worker remembers the pieces it has met.
+worker remembers pieces that it has met, within a fixed amount of memory.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from eventlens.llm.text_arrays import text_blocks
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED_PIECES = 800_000
+REMEMBERED_BYTES, OBJECT_BYTES = 64 << 20, 180  # the second: what Python needs for a remembered piece besides its text and ids
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -55,6 +55,7 @@ class BytePairCodec:
         self.token_lengths = np.array([len(t) for t in by_id])
         self.token_bytes = np.frombuffer(b"".join(by_id), np.uint8)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     @staticmethod
     def _pair(a, b):
@@ -124,7 +125,9 @@ class BytePairCodec:
             step = max(1, (1 << 17) >> width)
             for at in range(0, len(group), step):
                 part = group[at : at + step]
-                self.known.update(zip(part, self._merge([p.encode() for p in part])))
+                found = self._merge([p.encode() for p in part])
+                self.known.update(zip(part, found))
+                self.known_bytes += sum(map(len, part)) + sum(map(len, found)) + OBJECT_BYTES * len(part)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed int32 ids of each text; an added token's own string in a text has its id."""
@@ -132,8 +135,8 @@ class BytePairCodec:
         for text in texts:
             parts = self._splitter.split(text) if self._splitter and any(t in text for t in self.added) else [text]
             split.append([p for i, part in enumerate(parts) for p in ([part] if i % 2 else PIECES.findall(part))])
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known = {}
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
         if not self.known:
             self.known.update({t: np.array([i], "<i4").tobytes() for t, i in self.added.items()})
         self._learn([p for p in set().union(*split) if p not in self.known])
@@ -150,6 +153,14 @@ class BytePairCodec:
         return [joined[i:j].decode("utf-8", "replace") for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
+def _encoded(codec: BytePairCodec, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """doc_id, where each text's ids begin (and the end), and ids of (doc_id, text), some texts at a time."""
+    for row, offsets, _ in text_blocks(batch.column(1)):
+        part = batch.slice(row, len(offsets) - 1)
+        found = codec.encode([t or "" for t in part.column(1).to_pylist()])
+        yield part.column(0), np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32), np.frombuffer(b"".join(found), "<i4")
+
+
 def encode(docs: DataFrame, tokenizer_path: str | Path, added_tokens: bool = True) -> DataFrame:
     """(doc_id, token_ids array<int>) of each whole text; ``tokenizer_path`` is a file that the driver can open.
 
@@ -164,11 +175,8 @@ def encode(docs: DataFrame, tokenizer_path: str | Path, added_tokens: bool = Tru
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(shared.value, added_tokens)
         for batch in batches:
-            for row, offsets, _ in text_blocks(batch.column(1)):
-                part = batch.slice(row, len(offsets) - 1)
-                found = codec.encode([t or "" for t in part.column(1).to_pylist()])
-                ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))], ["doc_id", "token_ids"])
+            for doc_id, ends, ids in _encoded(codec, batch):
+                yield pa.record_batch([doc_id, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["doc_id", "token_ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token_ids array<int>")
 
@@ -188,3 +196,17 @@ def decode(tokens: DataFrame, tokenizer_path: str | Path) -> DataFrame:
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"])
 
     return tokens.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
+    """(doc_id, token_ids, text): each text encoded as by ``encode`` and decoded again as by ``decode``, by one codec a task."""
+    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = BytePairCodec(shared.value)
+        for batch in batches:
+            for doc_id, ends, ids in _encoded(codec, batch):
+                texts = pa.array(codec.decode(ids, ends), pa.string())
+                yield pa.record_batch([doc_id, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)), texts], ["doc_id", "token_ids", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token_ids array<int>, text string")

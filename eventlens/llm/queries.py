@@ -26,8 +26,7 @@ def _fold(parts: int) -> Column:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of the ids and the decoded text."""
-    path = tokenizer_path()
-    decoded = bpe.decode(bpe.encode(read(spark, folder, "documents"), path), path)
+    decoded = bpe.round_trip(read(spark, folder, "documents"), tokenizer_path())
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

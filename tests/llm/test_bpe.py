@@ -30,10 +30,18 @@ def test_same_ids_as_the_tokenizers_library(codec, library, text):
 
 def test_whole_texts_come_back(spark, library):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
-    got = {r.doc_id: r for r in bpe.decode(bpe.encode(docs, PATH), PATH).collect()}
-    for i, text in enumerate(ODD):
-        assert got[i].text == (text or "")
-        assert got[i].token_ids == library.encode(text or "", add_special_tokens=False).ids
+    for tokens in (bpe.decode(bpe.encode(docs, PATH), PATH), bpe.round_trip(docs, PATH)):
+        got = {r.doc_id: r for r in tokens.collect()}
+        for i, text in enumerate(ODD):
+            assert got[i].text == (text or "")
+            assert got[i].token_ids == library.encode(text or "", add_special_tokens=False).ids
+
+
+def test_forgetting_pieces_changes_nothing(codec, monkeypatch):
+    texts = [f"some words {i} and {i * i}" for i in range(50)]
+    expected = codec.encode(texts)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 500)
+    assert [codec.encode([t])[0] for t in texts] == expected and codec.known_bytes < 5000
 
 
 def test_added_tokens_can_be_plain_text(spark):
