@@ -33,6 +33,8 @@ STRETCH = 4  # triples start in so many neighbouring letters, which with the wid
 LANDMARK_LETTERS = (4, 5, 6, 7, 8)
 TYPICAL_RATIO = np.log(8)
 TRAINING_ROWS, LANDMARKS, CANDIDATES, ROUNDS = 1500, 240, 1000, 8
+CLEAN_STRETCHES, SUSPECT_STRETCHES = 2000, 6000
+SCORED_LETTERS = 1 << 20
 _CODES = 32
 
 
@@ -135,19 +137,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate(parts) + self.offset, -30, 30)))
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a sorted array has a value for the first time."""
+    return np.diff(values, prepend=values[:1] - 1) != 0
+
+
 def _landmarks(found: Letters, toxic: np.ndarray, count: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Strings typical of toxic documents, then common ones of clean documents; and where the first stand in toxic ones."""
     row = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(found.first))
     picked, places = [], [np.zeros(0, np.int64)]
-    for length in LANDMARK_LETTERS:
-        at = np.flatnonzero(np.arange(len(found.codes)) + length <= found.word_end)
+
+    def strings_at(at: np.ndarray, length: int) -> np.ndarray:
         code = np.zeros(len(at), np.int64)
         for k in range(length):
-            code = code * _CODES + found.codes[at + k]
-        strings, where = np.unique(code, return_inverse=True)
-        string_at = where.astype(np.int32)
-        del code
-        where, seen = np.divmod(np.unique(where * len(toxic) + row[at]), len(toxic))
+            code *= _CODES
+            code += found.codes[at + k]
+        return code
+
+    for length in LANDMARK_LETTERS:
+        at = np.flatnonzero(np.arange(length, len(found.codes) + length, dtype=np.int32) <= found.word_end).astype(np.int32)
+        pairs = strings_at(at, length)
+        pairs *= len(toxic)
+        pairs += row[at]
+        pairs.sort()
+        pairs = pairs[_changes(pairs)]
+        seen = (pairs % len(toxic)).astype(np.int32)
+        pairs //= len(toxic)
+        heads = _changes(pairs)
+        strings, where = pairs[heads], np.cumsum(heads, dtype=np.int32) - 1
+        del pairs, heads
         bad, good = (np.bincount(where, label[seen], len(strings)) for label in (toxic, ~toxic))
         excess = bad * np.log((bad + 0.5) / (good * toxic.sum() / (~toxic).sum() + 0.5))
         likely = np.argsort(-excess, kind="stable")[:CANDIDATES]
@@ -158,19 +176,35 @@ def _landmarks(found: Letters, toxic: np.ndarray, count: int) -> tuple[list[np.n
         has[place[where[kept]], seen[kept]] = 1
         # A document counts half for the next string once it has one, so that rare insults get landmarks too.
         left, rate, best = np.ones(len(toxic), np.float32), excess[likely] / np.maximum(bad[likely], 1), []
-        typical = np.zeros(len(strings), bool)
         for _ in range(min(len(likely), count // len(LANDMARK_LETTERS) * 3 // 4)):
             best.append(int(np.argmax((has @ left) * rate)))
             left *= 1 - has[best[-1]] / 2
             rate[best[-1]] = -np.inf
         common = np.argsort(-good, kind="stable")[: count // len(LANDMARK_LETTERS) // 4]
-        typical[[i for i in likely[best] if excess[i] > TYPICAL_RATIO * bad[i] and bad[i] > 2]] = True
-        places.append(at[typical[string_at] & toxic[row[at]]])
+        typical = strings[[i for i in likely[best] if excess[i] > TYPICAL_RATIO * bad[i] and bad[i] > 2]]
+        at = at[toxic[row[at]]]
+        places.append(at[np.isin(strings_at(at, length), typical)])
         for chosen in (likely[best], common):
             picked += [np.array([s >> 5 * (length - 1 - k) & 31 for k in range(length)], np.int32) for s in strings[chosen].tolist()]
     return picked, np.concatenate(places)
 
 
+def _best_stretches(found: Letters, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's highest score and the letter where that stretch starts (-1 in rows without letters), some rows at a time."""
+    top, place = np.zeros(len(found.first) - 1), np.full(len(found.first) - 1, -1)
+    cuts = np.searchsorted(found.first, np.arange(0, found.first[-1], SCORED_LETTERS))
+    for i, j in zip(cuts, [*cuts[1:], len(top)]):
+        begin, end = found.first[i], found.first[j]
+        part = Letters(found.codes[begin:end], found.word_end[begin:end] - begin, found.first[i : j + 1] - begin)
+        scores = stretch_scores(part, weights)
+        top[i:j] = row_maxima(part, scores, 0.0)
+        row = np.repeat(np.arange(i, j), np.diff(part.first))
+        best = np.flatnonzero(scores == top[row])
+        row, first = np.unique(row[best], return_index=True)
+        place[row] = begin + best[first]
+    return top, place
+
+
 def _svm(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-3) -> np.ndarray:
     """Linear support vector machine with squared hinge loss and balanced classes, by accelerated gradient steps."""
     balance = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum())
@@ -206,40 +240,41 @@ def _calibrate(score: np.ndarray, toxic: np.ndarray, share: float) -> tuple[floa
 def fit(texts: pa.Array, toxic: np.ndarray, share: float | None = None, landmarks: int = LANDMARKS, rounds: int = ROUNDS) -> ToxicityModel:
     """Train on labelled texts, of which ``share`` were toxic before sampling.
 
-    Where only one label occurs, every text gets it; without any, 0.
+    The machine starts from ``SUSPECT_STRETCHES`` places of typical strings in
+    toxic texts and ``CLEAN_STRETCHES`` places in clean ones, chosen at random;
+    each round adds the highest-scoring stretch of every text. Where only one
+    label occurs among texts with letters, every text gets it; without any, 0.
     """
-    if toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(_CODES**3), 0.0, 5.0 if len(toxic) and toxic.all() else -5.0)
-    found = all_letters(texts)
+    found = all_letters(texts) if len(texts) else letters(np.zeros(1, np.int64), np.zeros(0, np.uint8))
+    labels = toxic[np.diff(found.first) > 0]
+    if labels.all() or not labels.any():
+        return ToxicityModel(np.zeros(_CODES**3), 0.0, 5.0 if len(labels) and labels.all() else -5.0)
     strings, suspects = _landmarks(found, toxic, landmarks)
     marks = triple_vectors(strings)
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     project = marks.T @ (vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])).astype(np.float32)
     row = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(found.first))
-    filled = np.flatnonzero(np.diff(found.first) > 0)
 
     def similarities(at: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(at), project.shape[1]))
-        for whole, number, factor in _triples(found):
+        out, c = np.zeros((len(at), project.shape[1])), found.codes
+        for second, third in TRIPLES:
             for start in range(STRETCH):
-                place = np.minimum(at + start, len(whole) - 1)
-                inside = (at + start < np.minimum(found.word_end[at], len(whole))) & whole[place]
-                out[inside] += factor * project[number[place[inside]]]
+                inside = at + start + third < found.word_end[at]
+                a = at[inside] + start
+                out[inside] += DECAY ** (third - 2) * project[(c[a] << 10) | (c[a + second] << 5) | c[a + third]]
         return out
 
     rng = np.random.default_rng(1)
-    clean = rng.choice(np.flatnonzero(~toxic[row]), 2000)
-    suspects = np.sort(rng.permutation(suspects)[:6000])
-    insults = suspects if len(suspects) else rng.choice(np.flatnonzero(toxic[row]), 2000)
+    clean = rng.choice(np.flatnonzero(~toxic[row]), CLEAN_STRETCHES)
+    suspects = np.sort(rng.permutation(suspects)[:SUSPECT_STRETCHES])
+    insults = suspects if len(suspects) else rng.choice(np.flatnonzero(toxic[row]), CLEAN_STRETCHES)
     for _ in range(rounds):
         at = np.concatenate([insults, clean])
         weights = project @ _svm(similarities(at), np.repeat([1.0, -1.0], [len(insults), len(clean)]))
-        scores = stretch_scores(found, weights)
-        best = np.flatnonzero(scores == row_maxima(found, scores, 0.0)[row])
-        best = best[np.unique(row[best], return_index=True)[1]]
-        insults = np.concatenate([suspects, best[toxic[filled]]])
-        clean = np.unique(np.concatenate([clean, best[~toxic[filled]]]))
-    slope, offset = _calibrate(row_maxima(found, stretch_scores(found, weights), 0.0), toxic, toxic.mean() if share is None else share)
+        top, best = _best_stretches(found, weights)
+        insults = np.concatenate([suspects, best[toxic & (best >= 0)]])
+        clean = np.unique(np.concatenate([clean, best[~toxic & (best >= 0)]]))
+    slope, offset = _calibrate(top, toxic, toxic.mean() if share is None else share)
     return ToxicityModel(weights, slope, offset)
 
 
@@ -247,13 +282,12 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROW
     """Fit on at most ``rows_per_label`` documents of each label, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and toxic (0, 1); other values, and labels without a
-    document, are ignored. One task gets the distinct words of the chosen texts
-    and trains on them; the model, whose size is fixed, goes to the driver.
+    document, are ignored. One task gets the chosen texts and trains on them; the
+    model, whose size is fixed, goes to the driver.
     """
     order = F.xxhash64("doc_id")
     chosen = [labels.where(F.col("toxic") == v).select("doc_id", "toxic").orderBy(order, "doc_id").limit(rows_per_label) for v in (0, 1)]
-    text = F.array_join(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")), " ")
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), text.alias("text"))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
     share = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).head()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
