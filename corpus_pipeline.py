@@ -44,8 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    path = tokenizer_path()
-    return bpe.decode(bpe.encode(docs, path), path).withColumn("n_tokens", F.size("token_ids"))
+    return bpe.round_trip(docs, tokenizer_path()).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
@@ -58,6 +57,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean the table documents in ``sf_dir``, using labels and benchmark there: (doc_id, token_ids, text, n_tokens) of what is left.
+
+    No documents give no rows.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
