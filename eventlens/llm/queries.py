@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, decontamination, embedding_dedup, language_id, quality, simhash_dedup, substring_dedup, token_files, toxicity, warc
+from eventlens.llm import bpe, collision_search, decontamination, embedding_dedup, language_id, quality, simhash_dedup, substring_dedup, token_files, toxicity, warc
 from eventlens.llm.tables import read, stored
 from eventlens.session import work_dir
 
@@ -70,6 +70,12 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_dedup.near_duplicates(read(spark, folder, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth embedding."""
+    vectors = read(spark, folder, "embeddings")
+    return collision_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality by a model that learns from heuristics, and whether to keep it."""
     docs = read(spark, folder, "documents")
