@@ -15,7 +15,7 @@ smallest distance.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.embedding_dedup import is_usable
 
-DIRECTIONS, NEIGHBOURS = 96, 20
-FIRST_RADIUS, GROWTH = 0.25, 1.25
+DIRECTIONS, NEIGHBOURS = 128, 20
+#: A block's first queries start from this radius, the others from the median radius that the first ones needed.
+FIRST_RADIUS, GROWTH, PILOTS = 0.7, 1.2, 64
 #: A vector at just the radius is in a window with probability 0.68, and in enough of them for a comparison with probability 0.96.
 IN_WINDOW, SPREADS = math.erf(math.sqrt(0.5)), 1.75
 BLOCK_ROWS, QUERY_ROWS = 8192, 16384
@@ -47,39 +48,54 @@ class SortedProjections:
         order = np.argsort(projected, axis=1, kind="stable")
         self.values = np.take_along_axis(projected, order, 1)
         self.places = np.argsort(order, axis=1).astype(np.uint16)
+        self.scratch = np.empty(order.shape, np.uint16), np.empty(order.shape, bool)
+        self.chosen = np.empty_like(vectors)
         self.enough = math.ceil(directions * IN_WINDOW - SPREADS * math.sqrt(directions * IN_WINDOW * (1 - IN_WINDOW)))
 
     def _collisions(self, begin: np.ndarray, width: np.ndarray) -> np.ndarray:
         """In how many of the sorted arrays each vector is inside a window, given by its first place and its width."""
-        inside = np.subtract(self.places, begin[:, None]) < width[:, None]
+        offset, inside = self.scratch
+        np.less(np.subtract(self.places, begin[:, None], out=offset), width[:, None], out=inside)
         return np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
 
+    def _products(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products, summed row by row, so that equal vectors have equal ones."""
+        chosen = np.take(self.vectors, rows, axis=0, out=self.chosen[: len(rows)], mode="clip")
+        return np.multiply(chosen, query, out=chosen).sum(1)
+
     def search(self, query_ids: np.ndarray, queries: np.ndarray, best: list[Found], k: int) -> None:
         """Take the block's vectors into ``best``, the nearest found so far for each query."""
         lengths = np.linalg.norm(queries, axis=1)
         centres = (queries / lengths[:, None]) @ self.axes[:-1]
         distance = lambda q: math.sqrt(max(0.0, 2 - 2 * best[q][0][k - 1] / (self.longest * lengths[q]))) if len(best[q][0]) == k else math.inf
-        radius = np.array([min(distance(q), 2.0) if len(best[q][0]) == k else FIRST_RADIUS for q in range(len(queries))])
-        active, before = np.arange(len(queries)), list(best)
-        while len(active):
-            begin, end = (np.stack([np.searchsorted(v, c, side) for v, c in zip(self.values, (centres[active] + sign * radius[active, None]).T)], axis=1) for sign, side in ((-1, "left"), (1, "right")))
-            more = []
-            for q, first, width in zip(active.tolist(), begin.astype(np.uint16), (end - begin).astype(np.uint16)):
-                everything = radius[q] >= 2
-                found = np.arange(len(self.ids)) if everything else np.flatnonzero(self._collisions(first, width) >= self.enough)
-                found = found[self.ids[found] != query_ids[q]]
-                # Summed row by row, so that equal vectors have equal scores.
-                scores, ids = (self.vectors[found] * queries[q]).sum(1), self.ids[found]
-                if len(before[q][0]) == k:
-                    near = scores >= before[q][0][-1]
-                    scores, ids = scores[near], ids[near]
-                scores, ids = np.concatenate([before[q][0], scores]), np.concatenate([before[q][1], ids])
-                order = np.lexsort((ids, -scores))[:k]
-                best[q] = scores[order], ids[order]
-                if not everything and distance(q) > radius[q]:
-                    more.append(q)
-                    radius[q] *= GROWTH
-            active = np.array(more, np.int64)
+        radius = np.array([min(distance(q), 2.0) for q in range(len(queries))])
+        unknown, before = np.array([len(found) < k for found, _ in best], bool), list(best)
+        start = FIRST_RADIUS
+        for active in np.split(np.arange(len(queries)), [PILOTS]):
+            radius[active] = np.where(unknown[active], start, radius[active])
+            while len(active):
+                active = self._widen(active, radius, centres, query_ids, queries, before, best, distance, k)
+            start = float(np.median(radius[:PILOTS]))
+
+    def _widen(self, active: np.ndarray, radius: np.ndarray, centres: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, before: list[Found], best: list[Found], distance: Callable[[int], float], k: int) -> np.ndarray:
+        """Search the windows of the active queries; those that need wider ones get a new radius and are returned."""
+        begin, end = (np.stack([np.searchsorted(v, c, side) for v, c in zip(self.values, (centres[active] + sign * radius[active, None]).T)], axis=1) for sign, side in ((-1, "left"), (1, "right")))
+        more = []
+        for q, first, width in zip(active.tolist(), begin.astype(np.uint16), (end - begin).astype(np.uint16)):
+            everything = radius[q] >= 2
+            found = np.arange(len(self.ids)) if everything else np.flatnonzero(self._collisions(first, width) >= self.enough)
+            found = found[self.ids[found] != query_ids[q]]
+            scores, ids = self._products(found, queries[q]), self.ids[found]
+            if len(before[q][0]) == k:
+                near = scores >= before[q][0][-1]
+                scores, ids = scores[near], ids[near]
+            scores, ids = np.concatenate([before[q][0], scores]), np.concatenate([before[q][1], ids])
+            order = np.lexsort((ids, -scores))[:k]
+            best[q] = scores[order], ids[order]
+            if not everything and distance(q) > radius[q]:
+                more.append(q)
+                radius[q] = min(radius[q] * GROWTH, distance(q))
+        return np.array(more, np.int64)
 
 
 def _search(longest: float, k: int, directions: int):
