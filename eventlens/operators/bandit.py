@@ -144,17 +144,19 @@ def decode_profile(encoded: Column) -> Column:
 
 def context_tags(usage: DataFrame, log: DataFrame, keep: int = 100) -> DataFrame:
     """Last ``keep`` contextual tags of converted page views per user; a user delete clears earlier tags."""
-    conv = usage.where(F.col("defined") & F.col("converted"))
-    tags = conv.select(
-        F.col("entity_id").alias("user_id"), "ord", F.posexplode(F.coalesce(F.col("u.contextualTags"), F.array().cast("array<string>"))).alias("pos", "tag")
-    )
+    conv = usage.where(F.col("defined") & F.col("converted") & (F.size("u.contextualTags") > 0))
+    # A line that arrived several times counts each time: its list follows itself, and only as often as tags are kept.
+    lines = conv.groupBy(F.col("entity_id").alias("user_id"), "ord", F.col("u.contextualTags").alias("line")).count()
+    repeated = F.flatten(F.array_repeat("line", F.least("count", F.lit(keep)).cast("int")))
+    place = F.row_number().over(Window.partitionBy("user_id", "ord").orderBy("line"))
+    tags = lines.withColumn("place", place).select("user_id", F.struct("ord", "place").alias("at"), "ord", F.posexplode(repeated).alias("pos", "tag"))
     dels = log.where(F.col("valid") & (F.col("entity_type") == "user") & (F.col("event") == "$delete")).groupBy(
         F.col("entity_id").alias("user_id")
     ).agg(F.max("ord").alias("del_ord"))
     tags = tags.join(dels, "user_id", "left").where(F.col("del_ord").isNull() | (F.col("ord") > F.col("del_ord")))
-    w = Window.partitionBy("user_id").orderBy(F.col("ord").desc(), F.col("pos").desc())
+    w = Window.partitionBy("user_id").orderBy(F.col("at").desc(), F.col("pos").desc())
     last = tags.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= keep)
-    agg = last.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("ord", "pos", "tag"))).alias("s"))
+    agg = last.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("at", "pos", "tag"))).alias("s"))
     return agg.select("user_id", F.transform("s", lambda x: x["tag"]).alias("tags"))
 
 

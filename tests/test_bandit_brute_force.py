@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from eventlens.plans import bandit
 
@@ -70,8 +71,10 @@ def _replay(folder):
     return profiles, {u: t for u, t in tags.items() if t}, sorted(routes)
 
 
-def test_profiles_tags_and_routes(spark, data_root):
-    folder = str(data_root / "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_profiles_tags_and_routes(spark, data_root, scale):
+    """The larger log also repeats lines that have several tags."""
+    folder = str(data_root / scale)
     profiles, tags, routes = _replay(folder)
     got_prof = {(r.user_id, r.key): list(r["values"]) for r in bandit.fold_user_profiles(spark, folder).collect()}
     assert got_prof == profiles
