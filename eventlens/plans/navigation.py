@@ -109,6 +109,28 @@ def train_nav_hints(spark: SparkSession, folder: str, store: str | None = None)
     return replace_table(hints.where(F.col("weight") > 0).select("*", last_seq), f"{store}/hints").drop("last_seq")
 
 
+def open_nav_trails(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every user's trail that is still open at the end of the log: (user_id, step, nav_id, step_seq, step_time).
+
+    The trails are kept under ``store``, and a later run goes on from there with the events after them.
+    """
+    table = f"{store or work_dir(spark, 'open_trails')}/trails"
+    routed = _routed(spark, folder)
+    last_seq = routed.agg(F.max("ingest_seq")).first()[0]
+    earlier = read_current(spark, table) if current_version(spark, table) else None
+    done = earlier.agg(F.max("last_seq")).first()[0] if earlier is not None else None
+    if done is not None:
+        last_seq = max(done, last_seq or done)
+        routed = routed.where(F.col("ingest_seq") > done)
+    stream = nav.trail_input(routed)
+    if done is not None:
+        stream = stream.unionByName(earlier.drop("last_seq"))
+    trails = nav.open_trails(nav.number_trails(stream)).withColumn("last_seq", F.lit(last_seq).cast("long"))
+    stored = replace_table(trails, table)
+    step = F.row_number().over(Window.partitionBy("user_id").orderBy("ingest_seq")) - 1
+    return stored.select("user_id", step.alias("step"), "nav_id", F.col("ingest_seq").alias("step_seq"), F.col("event_time").alias("step_time"))
+
+
 def nav_hint_queries(spark: SparkSession, folder: str) -> DataFrame:
     hints = train_nav_hints(spark, folder)
     return nav.answer_hint_queries(hints, read_table(spark, folder, "nav_queries"))
