@@ -200,13 +200,9 @@ def _ranking(m: Model, now: datetime) -> DataFrame:
 def _page_candidates(m: Model, now: datetime) -> DataFrame:
     """Candidates that can reach a query's page, without listing every alive item.
 
-    * Queries with inclusion rules start from the items that pass them.
-    * Queries with a date range only list the items alive at their instant.
-    * For the others the allowed items are those alive minus an enumerable set D
-      (exclusions, blacklist, scored items): scored items are checked directly,
-      and zero-score items come from ``top_alive_items`` with a per-query limit of
-      page depth + |D| + the most items with an interval edge on one day, which
-      provably contains the first zero-score items of the page.
+    * Queries with inclusion rules take the items that pass them.
+    * The others take the items they score, and where these don't fill the page,
+      the first others in ranking order (``first_alive_items``).
     """
     history = cut_lineage(_history(m))
     rules = ru.merge_rules(m.queries, list(m.settings.rules))
@@ -219,31 +215,31 @@ def _page_candidates(m: Model, now: datetime) -> DataFrame:
     dates = cut_lineage(ru.item_dates(m.folded, m.items))
     times = m.queries.select("query_id", ru.query_now(m.queries, now).alias("now"))
 
+    def permitted(pairs: DataFrame) -> DataFrame:
+        return ru.in_date_range(pairs, m.queries, m.folded).join(banned, ["query_id", "item_id"], "left_anti")
+
     ruled = rules.where(F.col("bias") < 0).select("query_id").distinct()
     free = m.queries.join(ruled, "query_id", "left_anti")
-    ranged, simple = free.where(F.col("date_range").isNotNull()), free.where(F.col("date_range").isNull())
-
-    included = ru.alive_among(ru.inclusions(rules, terms), times, dates)
-    listed = ru.alive_items(times.join(ranged, "query_id", "left_semi"), dates)
     matched = scores.select("query_id", "item_id").unionByName(boosts.select("query_id", "item_id")).distinct()
-    matched = matched.join(simple, "query_id", "left_semi")
-    cand = ru.in_date_range(included.unionByName(listed), m.queries, m.folded).unionByName(ru.alive_among(matched, times, dates))
-
-    if m.settings.backfill:
-        dropped = matched.unionByName(banned.join(simple, "query_id", "left_semi")).distinct()
-        n_dropped = dropped.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_dropped"))
-        depth = F.greatest(F.coalesce("from_index", F.lit(0)), F.lit(0)) + F.coalesce("num", F.lit(DEFAULT_NUM_RESULTS))
-        limit = depth + F.coalesce("n_dropped", F.lit(0)) + F.lit(ru.boundary_items_per_day(dates))
-        limits = simple.join(n_dropped, "query_id", "left").select("query_id", limit.alias("limit"))
-        order = [F.col("item_rank").desc_nulls_last(), F.col("item_id")]
-        prefix = ru.top_alive_items(times.join(limits, "query_id"), dates.join(ranking, "item_id", "left"), order, "limit")
-        cand = cand.unionByName(prefix.select("query_id", "item_id").join(matched, ["query_id", "item_id"], "left_anti"))
-
-    cand = cand.join(banned, ["query_id", "item_id"], "left_anti")
-    out = cand.join(scores, ["query_id", "item_id"], "left").join(boosts, ["query_id", "item_id"], "left").join(ranking, "item_id", "left")
+    matched = matched.join(free, "query_id", "left_semi")
+    cand = permitted(ru.alive_among(ru.inclusions(rules, terms).unionByName(matched), times, dates))
     score = F.coalesce(F.col("score"), F.lit(0.0)) + F.coalesce(F.col("boost_score"), F.lit(0.0))
-    out = out.select("query_id", "item_id", score.alias("score"), "item_rank")
-    return out if m.settings.backfill else out.where(F.col("score") > 0)
+    cand = cand.join(scores, ["query_id", "item_id"], "left").join(boosts, ["query_id", "item_id"], "left").select("query_id", "item_id", score.alias("score"))
+    if not m.settings.backfill:
+        return cand.where(F.col("score") > 0).join(ranking, "item_id", "left")
+
+    cand = cut_lineage(cand)
+    # Scores that round to 0 are ordered among the items without one.
+    n_scored = cand.where(F.round("score", 9) > 0).groupBy("query_id").agg(F.count(F.lit(1)).alias("n_scored"))
+    depth = F.greatest(F.coalesce("from_index", F.lit(0)), F.lit(0)) + F.coalesce("num", F.lit(DEFAULT_NUM_RESULTS))
+    wanted = free.join(n_scored, "query_id", "left").select("query_id", (depth - F.coalesce("n_scored", F.lit(0))).alias("n"))
+    others = ru.first_alive_items(
+        times.join(wanted, "query_id"),
+        dates.join(ranking, "item_id", "left"),
+        [F.col("item_rank").desc_nulls_last(), F.col("item_id")],
+        lambda pairs: permitted(pairs).join(matched, ["query_id", "item_id"], "left_anti"),
+    )
+    return cand.unionByName(others.withColumn("score", F.lit(0.0))).join(ranking, "item_id", "left")
 
 
 def backfill(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
