@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.hashed_grams import gram_means, gram_shares, one_table
-from eventlens.llm.text_arrays import text_blocks, words
+from eventlens.llm.text_arrays import Words, text_blocks, words
 
 SAMPLE_ROWS, EPOCHS = 4000, 60
 BAD, GOOD, NO_VOTE = 0, 1, 2
@@ -29,13 +29,17 @@ LIMITS = {
     "signs": (0.10, 0.05),
     "capitals": (0.30, 0.08),
     "repeated_words": (0.20, 0.05),
-    "word_variety_missing": (0.65, 0.45),
+    "word_variety_missing": (0.35, 0.20),
     "odd_word_lengths": (0.45, 0.30),
     "free_signs": (0.15, 0.02),
 }
 NEIGHBOURS = 3
-#: Votes (bad, good, none) that a heuristic is expected to give before any are counted: it seldom accuses good documents.
-EXPECTED_OF_GOOD, EXPECTED_OF_BAD = np.array([0.0002, 0.9, 0.0998]), np.array([0.35, 0.5, 0.15])
+#: Word variety is measured in stretches of this many words at most, so that long texts are judged like short ones.
+STRETCH_WORDS = 100
+#: Shares of bad and good votes expected on good and on bad documents; they weigh as much as this many documents.
+EXPECTED_OF_GOOD, EXPECTED_OF_BAD, EXPECTED_DOCS = np.array([0.02, 0.98]), np.array([0.4, 0.6]), 100
+#: Votes that find nothing wrong partly repeat each other, so each counts for less than an accusation.
+WEIGHT_OF_GOOD_VOTE = 1 / 3
 
 
 def _flags(test) -> np.ndarray:
@@ -60,6 +64,16 @@ def repeated_words(texts: pa.Array) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def words_said_before(found: Words) -> np.ndarray:
+    """Share of each row's words that also stand earlier in their stretch; a row is cut into stretches of about equal length."""
+    count, rows = np.diff(found.first), found.rows
+    place = np.arange(len(rows)) - found.first[rows]
+    stretch = (place * -(-count[rows] // STRETCH_WORDS)) // np.maximum(count[rows], 1)
+    order = np.lexsort((found.hashes, stretch, rows))
+    same = [part[order][1:] == part[order][:-1] for part in (found.hashes, stretch, rows)]
+    return np.bincount(rows[order][1:], same[0] & same[1] & same[2], len(count)) / np.maximum(count, 1)
+
+
 def votes(texts: pa.Array) -> np.ndarray:
     """Rows x heuristics: ``BAD``, ``GOOD`` or ``NO_VOTE``; texts without words get no votes."""
     parts = [np.zeros((0, len(LIMITS)), np.int64)]
@@ -71,14 +85,13 @@ def votes(texts: pa.Array) -> np.ndarray:
         size = np.maximum(np.diff(offsets), 1)
         ends = np.minimum(np.append(found.starts[1:], len(data))[: len(found.starts)], offsets[1:][rows])
         length = ends - found.starts - 1
-        distinct = np.bincount(np.unique(rows << 40 | (found.hashes >> np.uint64(24)).astype(np.int64)) >> 40, minlength=n)
         per_word = lambda flag: np.bincount(rows, flag, n) / np.maximum(count, 1)
         free = per_word((length <= 1) & (IS_SIGN[data[found.starts]] > 0)) if len(rows) else np.zeros(n)
         measured = {
             "signs": sums[0] / size,
             "capitals": sums[1] / size,
             "repeated_words": repeated[first_row : first_row + n],
-            "word_variety_missing": np.where(count < 1000, 1 - distinct / np.maximum(count, 1), np.nan),
+            "word_variety_missing": words_said_before(found),
             "odd_word_lengths": per_word((length < 2) | (length > 14)) if len(rows) else np.zeros(n),
             "free_signs": free,
         }
@@ -95,23 +108,27 @@ def pattern_number(found: np.ndarray) -> np.ndarray:
 def trust(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
     """Probability of good for each pattern of votes, from how often each occurs.
 
-    Each heuristic has its own rate of votes on good and on bad documents;
-    the rounds estimate those rates and the documents' quality in turn. Votes
-    that find nothing wrong mostly repeat each other, so together they count as
-    one.
+    Each heuristic has its own rate of accusations among its votes on good and
+    on bad documents; the rounds estimate those rates and the quality of the
+    accused documents in turn. One that accuses many documents alone loses its
+    trust. Documents that no heuristic accuses stay good, those without any
+    vote undecided.
     """
     patterns = np.array(sorted(counts), np.int64)
     number = np.array([counts[p] for p in patterns.tolist()], np.float64)
     vote = patterns[:, None] // 3 ** np.arange(len(LIMITS)) % 3
-    good = ((vote == GOOD).sum(1) + 1) / ((vote != NO_VOTE).sum(1) + 2)
-    good = np.where((vote == BAD).any(1), 0.02, good)
+    accusers = (vote == BAD).sum(1)
+    not_accused = np.where((vote == GOOD).any(1), 0.99, 0.5)
+    good = np.choose(np.minimum(accusers, 2), [not_accused, 0.5, 0.02])
+    weight = np.array([1, WEIGHT_OF_GOOD_VOTE, 0])
     for _ in range(rounds):
-        share = (number * good).sum() / max(number.sum(), 1)
-        log_odds = np.full(len(patterns), np.log((share + 1e-6) / (1 - share + 1e-6)))
+        share = ((number * good).sum() + 0.9 * EXPECTED_DOCS) / (number.sum() + EXPECTED_DOCS)
+        log_odds = np.full(len(patterns), np.log(share / (1 - share)))
         for k in range(len(LIMITS)):
-            of_good, of_bad = (np.bincount(vote[:, k], number * p, 3) + number.sum() * expected for p, expected in ((good, EXPECTED_OF_GOOD), (1 - good, EXPECTED_OF_BAD)))
-            log_odds += (np.log(of_good / of_good.sum()) - np.log(of_bad / of_bad.sum()))[vote[:, k]] * np.where(vote[:, k] == BAD, 1, 1 / len(LIMITS))
-        good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+            of_good, of_bad = (np.bincount(vote[:, k], number * p, 3)[:2] + EXPECTED_DOCS * expected for p, expected in ((good, EXPECTED_OF_GOOD), (1 - good, EXPECTED_OF_BAD)))
+            evidence = np.log(of_good / of_good.sum()) - np.log(of_bad / of_bad.sum())
+            log_odds += (np.append(evidence, 0) * weight)[vote[:, k]]
+        good = np.where(accusers == 0, not_accused, 1 / (1 + np.exp(-np.clip(log_odds, -30, 30))))
     return dict(zip(patterns.tolist(), good.tolist()))
 
 

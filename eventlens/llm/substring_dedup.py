@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, seed_words
     rows. Other columns are kept.
     """
     keyed = with_row_key(docs)
-    texts = keyed.select("row_key", "text")
+    texts = keyed.select("row_key", "row.text")
     key = texts.schema["row_key"]
     span_type = StructType().add("anchor", LongType()).add("content", LongType()).add(key).add("span", IntegerType())
     found = stored(texts.mapInArrow(_spans_of(window_words, seed_words), span_type), "spans")
@@ -178,8 +178,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, seed_words
     earliest = windows.groupBy("content").agg(F.min("row_key").alias("earliest"), F.max("row_key").alias("latest")).where("earliest < latest")
     partly = windows.join(earliest, "content").where("row_key > earliest").select("row_key", F.lit(None).cast("int").alias("span"), "position")
     marks = repeated.union(partly).groupBy("row_key").agg(F.collect_list("span").alias("spans"), F.collect_list("position").alias("positions"))
-    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_words", "n_removed"))).alias("others")
-    marked = keyed.select("row_key", others, "text").join(marks, "row_key", "left").select("others", "text", "spans", "positions")
+    others = F.struct(*(F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_words", "n_removed"))).alias("others")
+    marked = keyed.select("row_key", others, "row.text").join(marks, "row_key", "left").select("others", "text", "spans", "positions")
     cut_type = StructType([marked.schema["others"]]).add("text", StringType()).add("n_words", LongType()).add("n_removed", LongType())
     columns = [c if c == "text" else f"others.{c}" for c in docs.columns if c not in ("n_words", "n_removed")]
     return marked.mapInArrow(_cut(window_words, seed_words), cut_type).select(*columns, "n_words", "n_removed")

@@ -25,18 +25,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column row_key that differs for every row and sorts like doc_id.
+    """(row_key, row): each row of ``docs`` as a struct, so that no column's name can clash, with a key that sorts like doc_id.
 
-    It is the doc_id itself if every row has one of its own. Otherwise it is a
-    struct of doc_id and a number: rows that share a doc_id follow each other in
-    any order, and rows without one come last.
+    The key differs for every row. It is the doc_id itself if every row has one
+    of its own. Otherwise it is a struct of doc_id and a number: rows that share
+    a doc_id follow each other in any order, and rows without one come last.
     """
-    shared = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared_id"))
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null").select(F.col("doc_id").alias("shared_id"))
     shared = stored(shared, "shared_ids")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
     if shared.isEmpty():
-        return docs.withColumn("row_key", F.col("doc_id"))
+        return rows.select(F.col("doc_id").alias("row_key"), "row")
     is_shared = F.col("doc_id").eqNullSafe(F.col("shared_id"))
-    last = F.lit(2**63 - 1)
-    numbered = docs.join(shared, is_shared, "left_semi").withColumn("row_key", F.struct(F.coalesce("doc_id", last).alias("id"), (F.monotonically_increasing_id() + 1).alias("copy")))
-    single = docs.join(shared, is_shared, "left_anti").withColumn("row_key", F.struct(F.col("doc_id").cast("long").alias("id"), F.lit(0).cast("long").alias("copy")))
+    key = lambda copy: F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), copy.cast("long").alias("copy")).alias("row_key")
+    numbered = rows.join(shared, is_shared, "left_semi").select(key(F.monotonically_increasing_id() + 1), "row")
+    single = rows.join(shared, is_shared, "left_anti").select(key(F.lit(0)), "row")
     return single.union(stored(numbered, "numbered_rows"))

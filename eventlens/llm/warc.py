@@ -16,6 +16,7 @@ import hashlib
 import json
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,11 +41,11 @@ def url_key(url: Column, page_id: Column) -> Column:
     return F.concat(reversed_host, F.lit(")"), path, F.lit(" "), F.format_string("%020d", page_id))
 
 
-def _record(kind: str, row: dict, payload: bytes) -> bytes:
+def _record(kind: str, row: dict, payload: bytes, date: str) -> bytes:
     """One compressed record; a revisit has the HTTP header alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if kind == "response" else b"")
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{RECORD_ID}{row['page_id']}>", f"WARC-Target-URI: {quote(row['url'] or '', safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Payload-Digest: sha1:{row['digest']}"]
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{RECORD_ID}{row['page_id']}>", f"WARC-Date: {date}", f"WARC-Target-URI: {quote(row['url'] or '', safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Payload-Digest: sha1:{row['digest']}"]
     if kind == "revisit":
         lines += [f"WARC-Refers-To: <{RECORD_ID}{row['refers_to']}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -52,13 +53,14 @@ def _record(kind: str, row: dict, payload: bytes) -> bytes:
     return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, captured: datetime | None = None) -> DataFrame:
     """Write a record per page (page_id, url, html) and return the captures: url_key, file, offset, length.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the
     largest page_id is stored, the others refer to it. A null html is an empty
-    payload. page_id must be unique.
+    payload. page_id must be unique. The records are dated ``captured``, or now.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select("page_id", "url", "html", url_key(F.col("url"), F.col("page_id")).alias("url_key"), F.sha1(payload).alias("digest"))
     large = pages.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", F.sha1(payload).alias("digest"))
@@ -74,7 +76,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
                     out = open_output(file)
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 kind = "revisit" if row["refers_to"] not in (None, row["page_id"]) else "response"
-                record = _record(kind, row, (row["html"] or "").encode())
+                record = _record(kind, row, (row["html"] or "").encode(), date)
                 out.write(record)
                 found.append((row["url_key"], file, offset, len(record)))
                 offset += len(record)

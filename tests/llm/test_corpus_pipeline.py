@@ -30,3 +30,13 @@ def test_rows_without_or_with_a_shared_doc_id(spark, data_root):
     expected = [(1, rows[0][1]), (2, new("b", 80)), (2, new("c", 80)), (3, new("g", 80)), (None, new("d", 80)), (None, new("e", 90))]
     got = [(r.doc_id, r.text.strip()) for r in docs.collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_extra_columns_and_no_n_chars(spark):
+    text = " ".join(f"w{i * i}" for i in range(80))
+    names = ["row_key", "row", "shared_id", "count", "others", "component_id", "span"]
+    docs = spark.createDataFrame([(1, text, *names), (1, text + " end", *names), (2, text, *names), (3, "short", *names)], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert cut.columns == docs.columns and sorted(r.doc_id for r in cut.collect()) in ([1, 1, 3], [1, 3])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and [tuple(r)[2:] for r in kept.collect()] == [tuple(names)] * 2

@@ -1,5 +1,7 @@
 """Held-out results of the trained models, and defined results for odd texts."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,25 @@ def test_quality_without_labels(spark, docs, labels):
     assert [r[0] for r in spark.sql(ODD).orderBy("doc_id").select(quality.quality(F.col("text"), model)).collect()][:3] == [0, 0, 0]
 
 
+def test_a_heuristic_that_errs_loses_its_trust():
+    # Made-up votes: five heuristics find most bad documents, the second also accuses an eighth of the good ones.
+    rng = np.random.default_rng(5)
+    good = rng.random(20000) < 0.9
+    accused = rng.random((20000, len(quality.LIMITS))) < np.where(good[:, None], 0.001, 0.6)
+    accused[:, 1] |= rng.random(20000) < 0.125
+    patterns, counts = np.unique(quality.pattern_number(np.where(accused, quality.BAD, quality.GOOD)), return_counts=True)
+    trusted = quality.trust(dict(zip(patterns.tolist(), counts.tolist())))
+    by = lambda *accusers: trusted[int(quality.pattern_number(np.array([[quality.BAD if k in accusers else quality.GOOD for k in range(len(quality.LIMITS))]]))[0])]
+    assert by(1) > 0.5 > by(0, 2) and by(1) > by(0) and by(0, 1) > by(0, 2)
+
+
+def test_long_repetitive_texts_are_judged_like_short_ones():
+    line, names = "the same old line of nine words once more ", list(quality.LIMITS)
+    prose = " ".join(f"word{i * i % 7919}" for i in range(5000))
+    found = quality.votes(pa.array([line * 20, line * 2000, prose, "", None]))[:, names.index("word_variety_missing")]
+    assert found.tolist() == [quality.BAD, quality.BAD, quality.GOOD, quality.NO_VOTE, quality.NO_VOTE]
+
+
 def test_training_without_rows(spark):
     none, label = spark.createDataFrame([], "doc_id long, text string, lang string"), spark.createDataFrame([], "doc_id long, toxic int")
     odd = spark.sql(ODD)

@@ -1,4 +1,7 @@
+import gzip
 import hashlib
+from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -28,6 +31,12 @@ def test_keys_reverse_the_host(spark):
     assert row[0] == "com,example,www)/a?b 00000000000000000007"
 
 
+def test_records_are_dated(spark, tmp_path):
+    page = spark.createDataFrame([(1, "http://a.org", "x")], "page_id long, url string, html string")
+    capture = warc.write_archives(page, str(tmp_path), captured=datetime(2026, 3, 1, 12, tzinfo=UTC)).head()
+    assert b"\r\nWARC-Date: 2026-03-01T12:00:00Z\r\n" in gzip.decompress(Path(capture.file.removeprefix("file:")).read_bytes())
+
+
 def test_no_pages(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     index = warc.write_index(warc.write_archives(none, str(tmp_path / "a")), str(tmp_path / "i"))
