@@ -23,23 +23,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest doc_id, or any if none has one."""
     keyed = with_row_key(docs)
-    found = simhash_dedup.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    found = simhash_dedup.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "row.text"))
     first = found.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
+    return keyed.join(first, "row_key", "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of earlier documents; a document of which nothing is left goes."""
     cut = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    n_chars = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
-    return cut.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
+        cut = cut.withColumn("n_chars", n_chars.cast("long"))
+    return cut.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
     keyed = with_row_key(docs)
-    leaks = decontamination.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "row.text"), read(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
