@@ -146,16 +146,21 @@ def _query_tokens(queries: DataFrame, profiles: DataFrame) -> DataFrame:
     return j.select("query_id", "group_id", "user_id", F.array_distinct(F.transform(tokens, lambda t: F.regexp_replace(t, r"[|:]", ""))).alias("tokens"))
 
 
+def best_variants(models: DataFrame, queries: DataFrame, f: Folded) -> DataFrame:
+    """(query_id, best_variant, best_index): the variant of least predicted cost for each of ``queries`` (query_id, group_id, user_id)."""
+    current = f.groups.select("group_id", F.posexplode("variants").alias("variant_index", "variant"))
+    pred = bm.predict(models, _query_tokens(queries, f.profiles)).join(current, ["group_id", "variant_index", "variant"], "left_semi")
+    w = Window.partitionBy("query_id").orderBy(F.col("prediction"), F.col("variant_index"))
+    best = pred.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
+    return best.select("query_id", F.col("variant").alias("best_variant"), F.col("variant_index").alias("best_index"))
+
+
 def _greedy(spark: SparkSession, folder: str, f: Folded, model_root: str | None = None):
     """Best variant per query by the models published under ``model_root``; without it they are trained."""
     queries = read_table(spark, folder, "bandit_queries")
     models = read_current(spark, model_root) if model_root else cost_models(f, work_dir(spark, "bandit_models"))
     q = queries.join(f.groups.select("group_id"), "group_id", "left_semi").dropDuplicates(["query_id"])
-    current = f.groups.select("group_id", F.posexplode("variants").alias("variant_index", "variant"))
-    pred = bm.predict(models, _query_tokens(q, f.profiles)).join(current, ["group_id", "variant_index", "variant"], "left_semi")
-    w = Window.partitionBy("query_id").orderBy(F.col("prediction"), F.col("variant_index"))
-    best = pred.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
-    return best.select("query_id", F.col("variant").alias("best_variant"), F.col("variant_index").alias("best_index")), queries
+    return best_variants(models, q, f), queries
 
 
 def bandit_greedy(spark: SparkSession, folder: str, model_root: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def _text(v: Column, name: str) -> Column:
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """Parse imported lines; returns every line with ``ok`` and the event columns.
+    """Parse imported lines; returns every line with ``ok``, the ``error`` of those that aren't, and the event columns.
 
     Lines of files whose last path segment starts with '.' are dropped. A line is
     kept (``ok``) when, trimmed of blanks, it is one JSON object whose event,
@@ -32,16 +32,17 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     parsed = visible.withColumn("v", v)
     is_obj = F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
     strings = [(F.schema_of_variant(_field(F.col("v"), n)) == "STRING") for n in REQUIRED]
-    ok = is_obj
+    complete = F.lit(True)
     for s in strings:
-        ok = ok & F.coalesce(s, F.lit(False))
+        complete = complete & F.coalesce(s, F.lit(False))
     t = parse_event_time(_text(F.col("v"), "eventTime"))
-    ok = ok & t.isNotNull()
+    error = F.when(~is_obj, "no_json_object").when(~complete, "missing_field").when(t.isNull(), "bad_event_time")
     props = _field(F.col("v"), "properties")
     return parsed.select(
         "ingest_seq",
         "file_name",
-        F.coalesce(ok, F.lit(False)).alias("ok"),
+        error.isNull().alias("ok"),
+        error.alias("error"),
         _text(F.col("v"), "eventId").alias("event_id"),
         _text(F.col("v"), "event").alias("event"),
         _text(F.col("v"), "entityType").alias("entity_type"),

@@ -97,6 +97,28 @@ def test_variants(spark, data_root):
     assert rows_equal([tuple(r) for r in evaluation.variant_results(spark, folder).collect()], expected)
 
 
+def test_bandit_models(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    f = bandit.fold(spark, folder)
+    latest, arrived = f.log.selectExpr("max(arrival)").head()[0], {}
+    for r in f.usage_events.where("defined and current").select("group_id", "entity_id", "arrival").collect():
+        arrived[r.group_id, r.entity_id] = max(r.arrival, arrived.get((r.group_id, r.entity_id), r.arrival))
+    old, tests = defaultdict(list), defaultdict(list)
+    for r in f.usage.collect():
+        (tests if arrived[r.group_id, r.user_id] > latest - timedelta(days=14) else old)[r.group_id].append((r.variant, bool(r.converted)))
+    rate = lambda rows: sum(c for _, c in rows) / len(rows) if rows else None
+    variants = {r.group_id: r.variants for r in f.groups.collect()}
+    got = {r.group_id: r for r in evaluation.evaluate_bandit_models(spark, folder).collect()}
+    assert got and set(got) == set(old) & set(tests)
+    for group, r in got.items():
+        shown = lambda rows, variant: [x for x in rows if x[0] == variant]
+        tried = [v for v in variants[group] if shown(old[group], v)]
+        best = max(tried, key=lambda v: rate(shown(old[group], v)), default=None)
+        assert (r.test_users, r.best_variant) == (len(tests[group]), best)
+        assert math.isclose(r.shown_rate, rate(tests[group])) and r.best_rate == rate(shown(tests[group], best))
+        assert 0 <= r.matched <= r.test_users and (r.model_rate is None) == (r.matched == 0)
+
+
 def test_open_trails_go_on_from_the_last_run(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.01")
     whole = [tuple(r) for r in navigation.open_nav_trails(spark, folder).collect()]
