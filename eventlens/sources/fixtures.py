@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.rows import numbered_in_order
 from eventlens.settings import micros_of
 
 # Time layout of fixture events: the first line sits this far before now,
@@ -60,6 +61,38 @@ def load_csv_events(spark: SparkSession, path: str, now: datetime) -> DataFrame:
     )
 
 
+def dated_csv_events(lines: DataFrame, now: datetime, order: str = "ingest_seq") -> DataFrame:
+    """Delimited lines (``order``, line) of any number as typed rows, and dates for every purchased item.
+
+    Lines are ``user,event,target`` or ``item,$set,categories:value1:value2..``;
+    their text is taken as it is. Each purchased item, in the order of first
+    purchases, gets one more ``$set`` row behind them: published 0.8 days after
+    the item before it, available from a day earlier and until a day later.
+    """
+    part = F.split("line", ",")
+    is_set = part[1] == "$set"
+    values = F.split(part[2], ":")
+    rows = numbered_in_order(lines, F.col(order)).select(
+        "position",
+        part[1].alias("event"),
+        F.when(is_set, "item").otherwise("user").alias("entity_type"),
+        part[0].alias("entity_id"),
+        F.when(~is_set, part[2]).alias("target_id"),
+        F.when(is_set, F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))).alias("categories"),
+    )
+    bought = rows.where("event = 'purchase' and target_id is not null").groupBy(F.col("target_id").alias("entity_id")).agg(F.min("position").alias("first"))
+    day = timedelta(days=1) // timedelta(microseconds=1)
+    published = F.lit(micros_of(now - FIXTURE_OFFSET)) + F.col("position") * (FIXTURE_STEP // timedelta(microseconds=1))
+    dated = numbered_in_order(bought, F.col("first")).select(
+        (F.col("position") + rows.count()).alias("position"),
+        F.lit("$set").alias("event"),
+        F.lit("item").alias("entity_type"),
+        "entity_id",
+        *(F.timestamp_micros(published + days * day).alias(name) for name, days in (("available_date", -1), ("date", 0), ("expire_date", 1))),
+    )
+    return rows.unionByName(dated, allowMissingColumns=True)
+
+
 def load_nav_csv(spark: SparkSession, path: str, now: datetime) -> DataFrame:
     """Navigation fixture rows ``event,user,target,conversion`` into log rows (nav_events columns)."""
     rows = _numbered_lines(spark, path).select("ingest_seq", F.split("line", ",").alias("f"))
