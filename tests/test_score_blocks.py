@@ -36,3 +36,29 @@ def test_only_scores_that_can_be_among_the_best_leave_a_block(spark):
         expected = sorted((-s, i) for i, s in sums[row.key].items())
         assert sorted((-f.score, f.item_id) for f in row.found)[:3] == expected[:3]
         assert len(row.found) < len(expected) or len(expected) <= 9
+
+
+def test_best_items_among_those_a_request_allows(spark, monkeypatch):
+    monkeypatch.setattr(score_blocks, "BLOCK_POSTINGS", 100)
+    draw = random.Random(6)
+    requests, postings, sums = _made_up(spark)
+    terms_of = {}
+    for t, item in postings.collect():
+        terms_of.setdefault(item, set()).add(t)
+    facts = {f"i{k}": (draw.choice([None, 1.0, 2.0]), {f: draw.randrange(10) for f in "ab" if draw.random() < 0.8}) for k in range(60)}
+    needs = {q: draw.choice([None, [[1, 2, 3, 4, 5, 6, 7, 8], [8, *range(9, 20)]], [[]]]) for q in sums}
+    ranges = {q: draw.choice([None, [("a", 2, 9)], [("a", -1, 8), ("b", 1, 20)], [("c", -1, 20)]]) for q in sums}
+    rows = [(q, needs[q], ranges[q]) for q in sums]
+    more = spark.createDataFrame(rows, f"key long, needs {score_blocks.CONDITIONS['needs']}, ranges {score_blocks.CONDITIONS['ranges']}")
+    known = spark.createDataFrame([(i, r, [*d.items()]) for i, (r, d) in facts.items()], "item_id string, item_rank double, dates array<struct<field:string,t:long>>")
+
+    def allowed(q, item):
+        dated = all(f in facts[item][1] and a < facts[item][1][f] < b for f, a, b in ranges[q] or [])
+        return dated and all(terms_of[item] & set(need) for need in needs[q] or [])
+
+    found = {q: [] for q in sums}
+    for r in score_blocks.block_scores(requests.join(more, "key"), postings, best=3, facts=known).collect():
+        found[r.key].append((-r.score, -(facts[r.item_id][0] or 0), r.item_id))
+    expected = {q: sorted((-s, -(facts[i][0] or 0), i) for i, s in sums[q].items() if allowed(q, i)) for q in sums}
+    assert {q: sorted(f)[:3] for q, f in found.items()} == {q: e[:3] for q, e in expected.items()}
+    assert any(expected.values()) and sum(map(len, found.values())) < sum(map(len, expected.values()))

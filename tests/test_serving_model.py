@@ -25,6 +25,13 @@ def test_queries_without_item_matching_train_nothing(spark, data_root, monkeypat
         assert job(spark, str(data_root / "sf0.001")).count() > 0
 
 
+def test_pages_start_from_few_of_the_scored_items(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    model = serving.load_model(spark, folder, settings=AnswerSettings(backfill=False))
+    candidates = serving._page_candidates(model, serving.REFERENCE_NOW).where("score > 0")
+    assert 0 < candidates.count() < serving.mixed_query(spark, folder).count() / 3
+
+
 def test_heavy_users_count_the_same_when_split(spark):
     rows = [("buy", "u", f"i{k}") for k in range(3)] + [("view", "u", f"v{k}") for k in range(200)]
     rows += [("buy", "w", f"i{k}") for k in range(30)] + [("view", "w", "v1"), ("buy", "x", "i1")]
