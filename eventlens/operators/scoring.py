@@ -5,7 +5,8 @@ query becomes a table of terms (clause, indicator, id, boost); the score of an
 item is the sum over the query's matched terms of boost x idf, where
 idf = ln(1 + (n - df + 0.5) / (df + 0.5)), n = model items and df = items
 whose list of that indicator holds the id. Terms meet the inverted model
-(indicator, id) -> item in blocks, which add up their scores without a shuffle.
+(indicator, id) -> item in blocks, which add up their scores without a shuffle,
+or in a join if they match few items.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from eventlens.operators.score_blocks import block_scores
 from eventlens.session import cut_lineage
 from eventlens.settings import DEFAULT_HISTORY_PER_INDICATOR, Indicators
 
+# Blocks test every request against every item; with fewer than one match in so many tests, a plain join does less.
+SPARSE = 16
+
 
 def effective_bias(bias: Column) -> Column:
     """A query bias counts when > 0 and != 1; otherwise the boost is 1."""
@@ -92,7 +96,14 @@ def term_score(
     postings, freq = inverted_model(corr)
     freq = cut_lineage(freq.withColumn("term_id", F.monotonically_increasing_id()))
     t = terms.dropDuplicates([key, "clause", "indicator", "term"]).join(freq, ["indicator", "term"])
-    weighted = F.struct("term_id", (F.col("boost") * idf(n_items)).alias("weight"))
+    weight = (F.col("boost") * idf(n_items)).alias("weight")
+    if best is None and all(x is None for x in (without, needs, ranges)):
+        t = cut_lineage(t)
+        n_keys, matches = t.agg(F.countDistinct(key), F.sum("df")).first()
+        if (matches or 0) * SPARSE < n_keys * n_items:
+            scored = t.select(key, "indicator", "term", weight).join(postings, ["indicator", "term"]).groupBy(key, "item_id").agg(F.sum("weight").alias("score"))
+            return scored.where(F.col("score") > 0)
+    weighted = F.struct("term_id", weight)
     requests = t.groupBy(F.col(key).alias("key")).agg(F.collect_list(weighted).alias("terms"))
     if without is not None:
         left_out = without.groupBy(F.col(key).alias("key")).agg(F.collect_set("item_id").alias("without"))

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from eventlens.operators import score_blocks
+from eventlens.operators import score_blocks, scoring
 
 
 def _made_up(spark):
@@ -62,3 +62,14 @@ def test_best_items_among_those_a_request_allows(spark, monkeypatch):
     expected = {q: sorted((-s, -(facts[i][0] or 0), i) for i, s in sums[q].items() if allowed(q, i)) for q in sums}
     assert {q: sorted(f)[:3] for q, f in found.items()} == {q: e[:3] for q, e in expected.items()}
     assert any(expected.values()) and sum(map(len, found.values())) < sum(map(len, expected.values()))
+
+
+def test_terms_that_match_few_items_are_joined(spark, monkeypatch):
+    def product(*_):
+        raise AssertionError("tested every request against every item")
+
+    monkeypatch.setattr(scoring, "block_scores", product)
+    corr = spark.createDataFrame([("buy", f"i{k}", f"i{k + d}") for k in range(100) for d in (1, 2)], "indicator string, item_id string, correlated_id string")
+    terms = spark.createDataFrame([(q, "set", "buy", f"i{q + 2}", 2.0) for q in range(5)], "query_id long, clause string, indicator string, term string, boost double")
+    got = {(r.query_id, r.item_id) for r in scoring.term_score(terms, corr, 100).collect()}
+    assert got == {(q, f"i{q + d}") for q in range(5) for d in (0, 1)}
