@@ -172,7 +172,7 @@ def model_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Field names of the model: indicators with correlators, popRank, property keys."""
     ind = recommender_indicators(spark, folder)
     routed = routed_log(spark, folder, ind)
-    pairs = cco.limit_to_primary_users(cco.scrub_pairs(indicator_events(routed)), ind.primary)
+    pairs = cut_lineage(cco.limit_to_primary_users(cco.scrub_pairs(indicator_events(routed)), ind.primary))
     corr = cco.train_correlators(pairs, ind)
     indicators = corr.select(F.col("indicator").alias("field")).distinct().withColumn("kind", F.lit("indicator"))
     rank = spark.createDataFrame([("popRank", "rank")], "field string, kind string")

@@ -1,6 +1,7 @@
 """The best correlated ids of each item."""
 
 from eventlens.operators import cco
+from eventlens.plans import training
 from eventlens.settings import Indicator, Indicators
 
 INDICATORS = Indicators((Indicator("purchase", 0, ("purchase",), max_correlators=3), Indicator("view", 1, ("view",), max_correlators=3, min_llr=2.0)))
@@ -19,3 +20,10 @@ def test_the_joins_that_make_the_pairs_do_not_score_them(spark):
     plan = cco.train_correlators(pairs, INDICATORS)._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Join " in line or "Filter " in line]
     assert filters and not any("ln(" in line.lower() or "log(" in line.lower() for line in filters)
+
+
+def test_model_columns_make_their_pairs_once(spark, data_root, monkeypatch):
+    given = []
+    monkeypatch.setattr(training.cco, "train_correlators", lambda pairs, _: given.append(pairs) or pairs)
+    training.model_columns(spark, str(data_root / "sf0.001"))
+    assert given and not given[0].inputFiles()
