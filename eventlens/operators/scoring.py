@@ -118,6 +118,15 @@ def term_score(
     return block_scores(requests, listed, best, facts).withColumnRenamed("key", key)
 
 
+def pair_scores(pairs: DataFrame, terms: DataFrame, corr: DataFrame, n_items: int, key: str = "query_id") -> DataFrame:
+    """The scores of ``term_score`` for distinct pairs (key, item_id) only, without scoring other items."""
+    postings, freq = inverted_model(corr)
+    t = terms.dropDuplicates([key, "clause", "indicator", "term"]).join(freq, ["indicator", "term"])
+    weighted = t.select(key, "indicator", "term", (F.col("boost") * idf(n_items)).alias("weight"))
+    hits = pairs.select(key, "item_id").join(weighted, key).join(postings, ["indicator", "term", "item_id"])
+    return hits.groupBy(key, "item_id").agg(F.sum("weight").alias("score")).where(F.col("score") > 0)
+
+
 def constant_score(terms: DataFrame, corr: DataFrame, key: str = "query_id") -> DataFrame:
     """Legacy score: the clause boost once per indicator in which any term matches."""
     postings, _ = inverted_model(corr)

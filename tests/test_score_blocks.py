@@ -73,3 +73,15 @@ def test_terms_that_match_few_items_are_joined(spark, monkeypatch):
     terms = spark.createDataFrame([(q, "set", "buy", f"i{q + 2}", 2.0) for q in range(5)], "query_id long, clause string, indicator string, term string, boost double")
     got = {(r.query_id, r.item_id) for r in scoring.term_score(terms, corr, 100).collect()}
     assert got == {(q, f"i{q + d}") for q in range(5) for d in (0, 1)}
+
+
+def test_given_pairs_get_the_scores_they_have_among_all(spark):
+    draw = random.Random(7)
+    corr = spark.createDataFrame([(n, f"i{k}", f"t{t}") for n in ("buy", "view") for k in range(40) for t in draw.sample(range(20), 5)], "indicator string, item_id string, correlated_id string")
+    asked = [(q, draw.choice(["user", "set"]), draw.choice(["buy", "view"]), f"t{draw.randrange(25)}", 2.0) for q in range(10) for _ in range(6)]
+    terms = spark.createDataFrame(asked, "query_id long, clause string, indicator string, term string, boost double")
+    pairs = [(q, f"i{k}") for q in range(10) for k in draw.sample(range(45), 15)]
+    every = {(r.query_id, r.item_id): r.score for r in scoring.term_score(terms, corr, 40).collect()}
+    got = {(r.query_id, r.item_id): r.score for r in scoring.pair_scores(spark.createDataFrame(pairs, "query_id long, item_id string"), terms, corr, 40).collect()}
+    assert got.keys() == every.keys() & set(pairs) and len(got) < len(every)
+    assert all(abs(got[p] - every[p]) < 1e-9 for p in got)

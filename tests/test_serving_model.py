@@ -57,6 +57,14 @@ def test_journey_answers_end_with_pages_that_match_nothing(spark, data_root):
     assert all(s == sorted(s, reverse=True) for s in by_query.values()) and any(s[-1] == 0 for s in by_query.values())
 
 
+def test_journey_queries_score_only_their_eligible_pages(spark, data_root, monkeypatch):
+    def every_page(*_, **__):
+        raise AssertionError("scored pages that no query may show")
+
+    monkeypatch.setattr(navigation.sc, "term_score", every_page)
+    assert navigation.journey_hint_queries(spark, str(data_root / "sf0.001")).where("score > 0").count() > 0
+
+
 def test_engine_settings_reach_the_answers(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.01")
     publish_model(training.model_rows(spark, folder), str(tmp_path))
