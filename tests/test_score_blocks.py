@@ -85,3 +85,28 @@ def test_given_pairs_get_the_scores_they_have_among_all(spark):
     got = {(r.query_id, r.item_id): r.score for r in scoring.pair_scores(spark.createDataFrame(pairs, "query_id long, item_id string"), terms, corr, 40).collect()}
     assert got.keys() == every.keys() & set(pairs) and len(got) < len(every)
     assert all(abs(got[p] - every[p]) < 1e-9 for p in got)
+
+
+def test_blocks_are_dealt_evenly_and_without_null_lists(spark, monkeypatch):
+    monkeypatch.setattr(score_blocks, "BLOCK_POSTINGS", 100)
+    requests, postings, _ = _made_up(spark)
+    rows = score_blocks._dealt(requests, postings, None)
+    lists = [f.name for f in rows.schema if f.dataType.typeName() == "array"]
+    assert len(lists) == 6 and rows.dropna(subset=lists).count() == rows.count()
+    assert rows.select("cell", F.spark_partition_id().alias("part")).distinct().where("cell != part").count() == 0
+
+
+def test_a_boost_counts_once_per_clause_and_indicator(spark):
+    draw = random.Random(8)
+    corr = [(n, f"i{k}", f"t{t}") for n in ("buy", "view") for k in range(40) for t in draw.sample(range(20), 5)]
+    asked = [(q, c, n, f"t{draw.randrange(25)}", 1.5 + q if c == "user" else 1.0) for q in range(10) for c in ("user", "item") for n in ("buy", "view") for _ in range(4)]
+    terms = spark.createDataFrame(asked, "query_id long, clause string, indicator string, term string, boost double")
+    scores = scoring.constant_score(terms, spark.createDataFrame(corr, "indicator string, item_id string, correlated_id string"))
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(step in plan[: plan.index("MapInArrow")] for step in ("Aggregate", "Join"))
+
+    hits = {(q, i, c, n, b) for q, c, n, t, b in asked for m, i, u in corr if (m, u) == (n, t)}
+    expected = {}
+    for q, i, _, _, b in hits:
+        expected[q, i] = expected.get((q, i), 0.0) + b
+    assert {(r.query_id, r.item_id): r.score for r in scores.collect()} == expected
