@@ -32,6 +32,12 @@ def test_pages_start_from_few_of_the_scored_items(spark, data_root):
     assert 0 < candidates.count() < serving.mixed_query(spark, folder).count() / 3
 
 
+def test_pages_read_the_log_of_events_once(spark, data_root):
+    model = serving.load_model(spark, str(data_root / "sf0.001"))
+    serving._page_candidates(model, serving.REFERENCE_NOW)
+    assert model.events.count() > 0 and not model.events.inputFiles()
+
+
 def test_heavy_users_count_the_same_when_split(spark):
     rows = [("buy", "u", f"i{k}") for k in range(3)] + [("view", "u", f"v{k}") for k in range(200)]
     rows += [("buy", "w", f"i{k}") for k in range(30)] + [("view", "w", "v1"), ("buy", "x", "i1")]
